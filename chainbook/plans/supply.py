@@ -62,6 +62,20 @@ def first_primary_mints(ledger: Ledger) -> DataFrame:
     return mints.groupBy(F.col("recipient").alias("wallet")).agg(F.min("block_time").alias("first_time"))
 
 
+def supply_measures(events: DataFrame, config) -> DataFrame:
+    """Per hour (``bucket``) of ``events``: primary minted, primary burned, reward minted."""
+    is_primary = F.col("contract") == config.lit("primary")
+    is_reward = F.col("contract") == config.lit("reward")
+    is_mint = F.col("sender") == config.lit("mint")
+    is_burn = F.col("recipient") == config.lit("burn")
+    zero = F.lit(0).cast(INT38)
+    return events.groupBy(hour_of("block_time").alias("bucket")).agg(
+        dec0(F.sum(F.when(is_primary & is_mint, qty0()).otherwise(zero))).alias("primary_minted"),
+        dec0(F.sum(F.when(is_primary & is_burn, qty0()).otherwise(zero))).alias("burned"),
+        dec0(F.sum(F.when(is_reward & is_mint, qty0()).otherwise(zero))).alias("reward_minted"),
+    )
+
+
 def hourly_supply(ledger: Ledger) -> DataFrame:
     """All hourly supply measures on the spine, with running totals.
 
@@ -71,23 +85,25 @@ def hourly_supply(ledger: Ledger) -> DataFrame:
     c = ledger.config
     start = hour_ceiling(c.start)
     events = supply_events(ledger).where(F.col("block_time") >= F.lit(start))
-    is_primary = F.col("contract") == c.lit("primary")
-    is_mint = F.col("sender") == c.lit("mint")
-    zero = F.lit(0).cast(INT38)
-    measures = events.groupBy(hour_of("block_time").alias("bucket")).agg(
-        F.sum(F.when(is_primary & is_mint, qty0()).otherwise(zero)).alias("primary_minted"),
-        F.sum(F.when(is_primary & (F.col("recipient") == c.lit("burn")), qty0()).otherwise(zero)).alias("burned"),
-        F.sum(F.when(~is_primary & is_mint, qty0()).otherwise(zero)).alias("reward_minted"),
-    )
+    measures = supply_measures(events, c)
     newcomers = (
         first_primary_mints(ledger)
         .where(F.col("first_time") >= F.lit(start))
         .groupBy(hour_of("first_time").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("new_wallets"))
     )
+    return assemble_supply(activity_spine(ledger), measures, newcomers)
+
+
+def assemble_supply(spine: DataFrame, measures: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Align hourly measures and newcomer counts to the spine and add running totals.
+
+    ``measures`` has bucket, primary_minted, burned and reward_minted;
+    ``newcomers`` has bucket and new_wallets.  All three are one row per hour.
+    """
+    zero = F.lit(0).cast(INT38)
     series = (
-        activity_spine(ledger)
-        .join(measures, "bucket", "left")
+        spine.join(measures, "bucket", "left")
         .join(newcomers, "bucket", "left")
         .select(
             "bucket",
@@ -115,10 +131,8 @@ def hourly_supply(ledger: Ledger) -> DataFrame:
     )
 
 
-def build_supply_timeline(ledger: Ledger) -> DataFrame:
-    """Per active hour: new and total minters, primary mints, circulating primary
-    supply, reward supply and the ratio as text like ``1.667:1``, newest first."""
-    hourly = hourly_supply(ledger)
+def supply_report(hourly: DataFrame) -> DataFrame:
+    """The report's columns from :func:`assemble_supply` output, newest hour first."""
     ratio = rounded_ratio("primary_supply", "reward_supply", 3)
     return hourly.select(
         "bucket",
@@ -131,6 +145,12 @@ def build_supply_timeline(ledger: Ledger) -> DataFrame:
     ).orderBy(F.desc("bucket"))
 
 
+def build_supply_timeline(ledger: Ledger) -> DataFrame:
+    """Per active hour: new and total minters, primary mints, circulating primary
+    supply, reward supply and the ratio as text like ``1.667:1``, newest first."""
+    return supply_report(hourly_supply(ledger))
+
+
 def supply_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_supply_timeline(load(spark, data_dir))
 

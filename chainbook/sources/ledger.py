@@ -24,6 +24,12 @@ def read_token_transfers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOKEN_SCHEMA).parquet(path)
 
 
+def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+    from chainbook.session import read_parquet_if_exists
+
+    return read_parquet_if_exists(spark, path)
+
+
 class Ledger:
     """Both logs, the configuration and, optionally, the cleaned registry.
 
@@ -71,14 +77,28 @@ class Ledger:
     def from_clean(
         cls,
         spark: SparkSession,
-        nft_path: str,
-        token_path: str,
+        nft_dir: str,
+        token_dir: str,
         config: LedgerConfig,
         registry: DataFrame | None = None,
     ) -> "Ledger":
-        """Read the clean ledgers written by the ingest jobs (one row per event)."""
-        nft = spark.read.parquet(nft_path)
-        tokens = spark.read.parquet(token_path)
+        """Read the tables written by the ingest jobs: one row per event.
+
+        Each folder holds ``ledger`` and ``quarantine``.  Quarantined events
+        still count where the reports count them (an event without a quantity
+        is still an event, a leg without a usable amount still pairs), so both
+        are read, the quarantined legs with a NULL ``amount_raw``.
+        """
+        nft_cols = [f.name for f in NFT_SCHEMA.fields]
+        nft = spark.read.parquet(f"{nft_dir}/ledger").select(*nft_cols)
+        held = _read_optional(spark, f"{nft_dir}/quarantine")
+        if held is not None:
+            nft = nft.unionByName(held.select(*nft_cols))
+        leg_cols = [f.name for f in TOKEN_SCHEMA.fields if f.name != "raw_amount"]
+        tokens = spark.read.parquet(f"{token_dir}/ledger").select(*leg_cols, "amount_raw")
+        held = _read_optional(spark, f"{token_dir}/quarantine")
+        if held is not None:
+            tokens = tokens.unionByName(held.select(*leg_cols, F.lit(None).cast("decimal(38,0)").alias("amount_raw")))
         return cls(nft, tokens, config, registry=registry, deduplicated=True)
 
     def lit(self, role: str) -> Column:
