@@ -1,8 +1,9 @@
-"""Fast chain-wide estimates built on mergeable sketches.
+"""Fast chain-wide overviews: distinct wallets, price quantiles, heavy wallets.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Spark's ``percentile_approx``; both merge partial sketches across tasks,
-so a hot collection or day is never gathered into one place.
+Quantiles use Spark's ``percentile_approx``, whose sketches merge across
+tasks, so a hot collection-day is never gathered into one place.  Distinct
+counts and heavy-wallet counts are exact: at these grains a two-step
+aggregation is cheaper than fixed-size sketches and has no error at all.
 """
 
 from __future__ import annotations
@@ -16,10 +17,6 @@ from chainbook.operators.trades import matched_pairs
 from chainbook.plans.common import load
 from chainbook.sources.ledger import Ledger
 
-# Relative standard deviation of the distinct-count sketches: 1 %, so the
-# promised 5 % bound is five standard errors away.
-DISTINCT_RSD = 0.01
-
 # Quantile sketch accuracy: rank error at most 1/10000 of the group's size.
 QUANTILE_ACCURACY = 10_000
 
@@ -37,18 +34,30 @@ def _parties(ledger: Ledger) -> DataFrame:
     return events.select("block_time", "contract", F.inline(sides))
 
 
-def build_approx_distinct_wallets_hourly(ledger: Ledger) -> DataFrame:
-    """Per collection and hour: exact events and an estimate of distinct active wallets.
+def _wallet_counts(parties: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Per group: events (each event has one recipient row) and distinct wallets.
 
-    One aggregation: every event contributes one recipient row, which counts
-    it, and two rows to the wallet sketch.
+    Counted exactly in two aggregations: first one row per (group, wallet),
+    then a count per group.  Spark's HyperLogLog++ keeps a fixed buffer of
+    about 13 KB per group at 1 % error, which for millions of small
+    (collection, hour) groups costs more memory and time than the exact
+    count, and the exact count meets any error bound.
     """
-    hourly = _parties(ledger).groupBy("contract", hour_of("block_time").alias("hour")).agg(
-        F.count(F.when(F.col("is_recipient"), F.lit(1))).alias("events"),
-        F.approx_count_distinct("wallet", DISTINCT_RSD).alias("wallets"),
+    per_wallet = parties.groupBy(*group_cols, "wallet").agg(
+        F.count(F.when(F.col("is_recipient"), F.lit(1))).alias("received"),
     )
-    return hourly.select(
-        hex_text("contract").alias("contract"), "hour", "events", F.col("wallets").cast("long").alias("wallets")
+    return per_wallet.groupBy(*group_cols).agg(
+        F.sum("received").cast("long").alias("events"),
+        F.count(F.when(F.col("received") > 0, F.lit(1))).alias("recipients"),
+        F.count(F.lit(1)).alias("wallets"),
+    )
+
+
+def build_approx_distinct_wallets_hourly(ledger: Ledger) -> DataFrame:
+    """Per collection and hour: events and distinct active wallets."""
+    parties = _parties(ledger).withColumn("hour", hour_of("block_time"))
+    return _wallet_counts(parties, ["contract", "hour"]).select(
+        hex_text("contract").alias("contract"), "hour", "events", "wallets"
     )
 
 
@@ -57,17 +66,9 @@ def approx_distinct_wallets_hourly(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def build_approx_holder_counts(ledger: Ledger) -> DataFrame:
-    """Per collection: exact events, estimated distinct recipients and addresses."""
-    counts = _parties(ledger).groupBy("contract").agg(
-        F.count(F.when(F.col("is_recipient"), F.lit(1))).alias("events"),
-        F.approx_count_distinct(F.when(F.col("is_recipient"), F.col("wallet")), DISTINCT_RSD).alias("recipients"),
-        F.approx_count_distinct("wallet", DISTINCT_RSD).alias("addresses"),
-    )
-    return counts.select(
-        hex_text("contract").alias("contract"),
-        "events",
-        F.col("recipients").cast("long").alias("recipients"),
-        F.col("addresses").cast("long").alias("addresses"),
+    """Per collection: events, distinct recipients and distinct addresses."""
+    return _wallet_counts(_parties(ledger), ["contract"]).select(
+        hex_text("contract").alias("contract"), "events", "recipients", F.col("wallets").alias("addresses")
     )
 
 

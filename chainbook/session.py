@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-OUTPUT_SETTING = "chainbook.output.dir"
+OUTPUT_SETTING = "spark.chainbook.outputDir"
 
 
 def shared_root(spark: SparkSession) -> str:

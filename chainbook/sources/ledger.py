@@ -105,12 +105,21 @@ class Ledger:
         return self.config.lit(role)
 
     def _events(self, df: DataFrame, where: Column | None, columns: Iterable[str] | None) -> DataFrame:
+        """Filter, prune, then collapse repeated deliveries.
+
+        The feeds promise that rows sharing ``(tx_hash, log_index)`` are exact
+        copies, so a ``distinct`` over the pruned columns keeps one row per
+        event.  It plans as a hash aggregate with map-side combining, where a
+        keyed ``dropDuplicates`` would sort every row (it has to carry binary
+        columns through ``first()``).  The ingest jobs, which must guarantee
+        one row per key whatever the feed sends, deduplicate by key instead.
+        """
         if where is not None:
             df = df.where(where)
         if columns is not None:
             wanted = list(dict.fromkeys([*EVENT_KEY, *columns]))
             df = df.select(*wanted)
-        return df if self.deduplicated else df.dropDuplicates(EVENT_KEY)
+        return df if self.deduplicated else df.distinct()
 
     def nft_events(self, where: Column | None = None, columns: Iterable[str] | None = None) -> DataFrame:
         """Distinct NFT events, filtered by ``where`` and pruned to ``columns`` (plus the key)."""

@@ -19,7 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("chainbook.output.dir", scratch)
+        .config("spark.chainbook.outputDir", scratch)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
