@@ -47,13 +47,13 @@ def first_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_mints(ledger: Ledger) -> DataFrame:
     """Mints of the primary and reward collections with their ``collection`` name."""
     where = watched_collections(ledger) & (F.col("sender") == ledger.lit("mint"))
-    return ledger.nft_events(where, ["block_time", "contract", "recipient", "quantity"]).withColumn(
+    return ledger.nft_events(where, ["block_time", "contract", "recipient", "quantity"], by_tx=True).withColumn(
         "collection", collection_name(ledger)
     )
 
 
 def all_legs_per_tx(ledger: Ledger) -> DataFrame:
-    return legs_per_transaction(ledger.token_events(columns=["contract", "amount_raw", "amount"]))
+    return legs_per_transaction(ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True))
 
 
 def build_paid_mints(ledger: Ledger) -> DataFrame:
@@ -79,11 +79,11 @@ def build_transaction_shapes(ledger: Ledger) -> DataFrame:
     """Per transaction touching either collection: item events, items, legs, tokens,
     amount paid and the number of pairs the trade join makes."""
     items = (
-        ledger.nft_events(watched_collections(ledger), ["quantity"])
+        ledger.nft_events(watched_collections(ledger), ["quantity"], by_tx=True)
         .groupBy("tx_hash")
         .agg(F.count(F.lit(1)).alias("nft_events"), dec0(F.sum(qty0())).alias("items"))
     )
-    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"])
+    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
     per_tx = legs.join(items.select("tx_hash"), "tx_hash", "left_semi").groupBy("tx_hash").agg(
         F.count(F.lit(1)).alias("legs"),
         F.countDistinct("contract").alias("tokens"),

@@ -174,8 +174,8 @@ def daily_mint_burn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_collection_trades(ledger: Ledger) -> DataFrame:
     """Every item event of any collection that has a leg, with its pair totals."""
-    events = ledger.nft_events(columns=["block_time", *FLOW_COLUMNS])
-    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"])
+    events = ledger.nft_events(columns=["block_time", *FLOW_COLUMNS], by_tx=True)
+    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
     return pair_totals(events, legs)
 
 
@@ -202,8 +202,8 @@ def build_daily_last_price(ledger: Ledger) -> DataFrame:
     The latest event is found with a max over a struct, a partial aggregate,
     so a busy collection-day never lands in one task whole.
     """
-    events = ledger.nft_events(columns=["block_time", "contract", "quantity"])
-    per_tx = legs_per_transaction(ledger.token_events(columns=["amount_raw", "amount"]))
+    events = ledger.nft_events(columns=["block_time", "contract", "quantity"], by_tx=True)
+    per_tx = legs_per_transaction(ledger.token_events(columns=["amount_raw", "amount"], by_tx=True))
     latest = (
         events.join(per_tx.select("tx_hash", "first_leg_amount"), "tx_hash")
         .groupBy("contract", day_of("block_time").alias("day"))
@@ -229,9 +229,9 @@ def build_marketplace_share(ledger: Ledger) -> DataFrame:
     markets = addresses_with_role(ledger.registry, "marketplace")
     operated = ledger.nft.join(markets, ledger.nft["operator"] == markets["address"], "left_semi")
     events = Ledger(operated, ledger.tokens, ledger.config, deduplicated=ledger.deduplicated).nft_events(
-        columns=["operator", "contract", "quantity"]
+        columns=["operator", "contract", "quantity"], by_tx=True
     )
-    legs = ledger.token_events(columns=["amount_raw", "amount"])
+    legs = ledger.token_events(columns=["amount_raw", "amount"], by_tx=True)
     sales = pair_totals(events, legs).groupBy("operator", "contract").agg(
         F.count(F.lit(1)).alias("sales"),
         dec0(F.sum("quantity")).alias("items"),

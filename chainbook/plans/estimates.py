@@ -78,8 +78,8 @@ def approx_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_approx_unit_price_quantiles(ledger: Ledger) -> DataFrame:
     """Per collection and day: priced pairs and estimated median and 90th percentile unit price."""
-    events = ledger.nft_events(columns=["block_time", "contract", "sender", "recipient", "quantity"])
-    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"])
+    events = ledger.nft_events(columns=["block_time", "contract", "sender", "recipient", "quantity"], by_tx=True)
+    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
     pairs = matched_pairs(events, legs)
     priced = pairs.where(
         F.col("amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0)

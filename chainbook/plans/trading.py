@@ -28,14 +28,14 @@ LEG_COLUMNS = ["contract", "amount_raw", "amount"]
 
 
 def watched_events(ledger: Ledger) -> DataFrame:
-    return ledger.nft_events(watched_collections(ledger), NFT_COLUMNS).withColumn(
+    return ledger.nft_events(watched_collections(ledger), NFT_COLUMNS, by_tx=True).withColumn(
         "collection", collection_name(ledger)
     )
 
 
 def payment_legs(ledger: Ledger, stablecoin_only: bool = False) -> DataFrame:
     where = F.col("contract") == ledger.lit("stablecoin") if stablecoin_only else None
-    return ledger.token_events(where, LEG_COLUMNS)
+    return ledger.token_events(where, LEG_COLUMNS, by_tx=True)
 
 
 def trader_positions(ledger: Ledger, mode: str = "pairs", stablecoin_only: bool = False) -> DataFrame:
@@ -144,7 +144,7 @@ def latest_reward_trade(ledger: Ledger) -> DataFrame:
     transaction's leg with the lowest log index.  A per-task top-1 merged
     once, not a global sort.
     """
-    events = ledger.nft_events(F.col("contract") == ledger.lit("reward"), ["block_time", "quantity"])
+    events = ledger.nft_events(F.col("contract") == ledger.lit("reward"), ["block_time", "quantity"], by_tx=True)
     per_tx = legs_per_transaction(payment_legs(ledger)).select("tx_hash", "first_leg_amount")
     latest = (
         events.join(per_tx, "tx_hash")

@@ -104,7 +104,13 @@ class Ledger:
     def lit(self, role: str) -> Column:
         return self.config.lit(role)
 
-    def _events(self, df: DataFrame, where: Column | None, columns: Iterable[str] | None) -> DataFrame:
+    def _events(
+        self,
+        df: DataFrame,
+        where: Column | None,
+        columns: Iterable[str] | None,
+        by_tx: bool = False,
+    ) -> DataFrame:
         """Filter, prune, then collapse repeated deliveries.
 
         The feeds promise that rows sharing ``(tx_hash, log_index)`` are exact
@@ -113,19 +119,30 @@ class Ledger:
         keyed ``dropDuplicates`` would sort every row (it has to carry binary
         columns through ``first()``).  The ingest jobs, which must guarantee
         one row per key whatever the feed sends, deduplicate by key instead.
+
+        ``by_tx`` hash-partitions by ``tx_hash`` first.  The deduplication,
+        any per-transaction aggregate and a join on ``tx_hash`` then all reuse
+        that one exchange.  One transaction's events are bounded by the block
+        gas limit, so no ``tx_hash`` partition can grow with the data.
         """
         if where is not None:
             df = df.where(where)
         if columns is not None:
             wanted = list(dict.fromkeys([*EVENT_KEY, *columns]))
             df = df.select(*wanted)
+        if by_tx:
+            df = df.repartition("tx_hash")
         return df if self.deduplicated else df.distinct()
 
-    def nft_events(self, where: Column | None = None, columns: Iterable[str] | None = None) -> DataFrame:
+    def nft_events(
+        self, where: Column | None = None, columns: Iterable[str] | None = None, by_tx: bool = False
+    ) -> DataFrame:
         """Distinct NFT events, filtered by ``where`` and pruned to ``columns`` (plus the key)."""
-        return self._events(self.nft, where, columns)
+        return self._events(self.nft, where, columns, by_tx)
 
-    def token_events(self, where: Column | None = None, columns: Iterable[str] | None = None) -> DataFrame:
+    def token_events(
+        self, where: Column | None = None, columns: Iterable[str] | None = None, by_tx: bool = False
+    ) -> DataFrame:
         """Distinct payment legs with ``amount_raw`` (exact integer or NULL) and ``amount``.
 
         ``amount`` is ``amount_raw`` x 10^-18 rounded half-up to 6 places; it is
@@ -136,7 +153,7 @@ class Ledger:
         if columns is not None:
             source_cols = [c for c in columns if c not in ("amount", "amount_raw")]
             source_cols.append("raw_amount" if has_raw_text else "amount_raw")
-        legs = self._events(self.tokens, where, source_cols)
+        legs = self._events(self.tokens, where, source_cols, by_tx)
         if has_raw_text:
             legs = legs.withColumn("amount_raw", raw_amount_decimal("raw_amount"))
         legs = legs.withColumn("amount", scaled_amount("amount_raw", self.config.token_decimals))
