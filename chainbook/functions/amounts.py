@@ -80,3 +80,23 @@ def fixed_text(value: Column) -> Column:
 def percent_text(value: Column) -> Column:
     """A fixed-point decimal as text with a percent sign, e.g. ``34.286%``."""
     return F.concat(value.cast("string"), F.lit("%"))
+
+
+def exact_tokens(amount_raw: Column, decimals: int = 18) -> Column:
+    """Base units as whole tokens with ``decimals`` places, exactly.
+
+    Multiplying by 10^-decimals would round to fewer places, so the decimal
+    point is placed in the integer's digits instead.
+    """
+    text = amount_raw.cast(INT38).cast("string")
+    # lpad also cuts longer strings down to its width, so pad only short ones.
+    digits = F.when(F.length(text) <= decimals, F.lpad(text, decimals + 1, "0")).otherwise(text)
+    length = F.length(digits)
+    integer_part = digits.substr(F.lit(1), length - F.lit(decimals))
+    fraction = digits.substr(length - F.lit(decimals - 1), F.lit(decimals))
+    return F.concat(integer_part, F.lit("."), fraction).cast(DecimalType(38, decimals))
+
+
+def exact_signed_tokens(amount_raw: Column, decimals: int = 18) -> Column:
+    """:func:`exact_tokens` for integers of either sign."""
+    return F.when(amount_raw < 0, -exact_tokens(-amount_raw, decimals)).otherwise(exact_tokens(amount_raw, decimals))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chainbook.functions.addresses import hex_text
-from chainbook.functions.amounts import INT38, MONEY, rounded_ratio
+from chainbook.functions.amounts import INT38, MONEY, exact_signed_tokens, exact_tokens, rounded_ratio
 from chainbook.functions.timeparts import day_of, hour_of
 from chainbook.operators.flows import credits_and_debits
 from chainbook.operators.trades import legs_per_transaction
@@ -242,19 +242,6 @@ def wallet_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_wallet_activity_summary(load(spark, data_dir))
 
 
-def exact_tokens(amount_raw: Column, decimals: int = 18) -> Column:
-    """Base units as whole tokens with ``decimals`` places, exactly.
-
-    Multiplying by 10^-decimals would round to fewer places, so the decimal
-    point is placed in the integer's digits instead.
-    """
-    digits = F.lpad(amount_raw.cast(INT38).cast("string"), decimals + 1, "0")
-    length = F.length(digits)
-    integer_part = digits.substr(F.lit(1), length - F.lit(decimals))
-    fraction = digits.substr(length - F.lit(decimals - 1), F.lit(decimals))
-    return F.concat(integer_part, F.lit("."), fraction).cast(DecimalType(38, decimals))
-
-
 def build_token_balances(ledger: Ledger) -> DataFrame:
     """Net balance of every wallet in every fungible token, in whole tokens, exact."""
     legs = ledger.token_events(columns=["contract", "sender", "recipient", "amount_raw"])
@@ -265,12 +252,14 @@ def build_token_balances(ledger: Ledger) -> DataFrame:
             F.col("recipient").alias("wallet"),
             F.when(usable, amount).alias("in_amount"),
             F.lit(None).cast(TOKEN_UNITS).alias("out_amount"),
+            F.col("amount_raw").alias("net_raw"),
             F.when(~usable, F.lit(1)).otherwise(0).alias("skipped"),
         ),
         F.struct(
             F.col("sender").alias("wallet"),
             F.lit(None).cast(TOKEN_UNITS).alias("in_amount"),
             F.when(usable, amount).alias("out_amount"),
+            (-F.col("amount_raw")).alias("net_raw"),
             F.when(~usable & (F.col("sender") != F.col("recipient")), F.lit(1)).otherwise(0).alias("skipped"),
         ),
     )
@@ -278,10 +267,12 @@ def build_token_balances(ledger: Ledger) -> DataFrame:
     sums = legs.select("contract", F.inline(sides)).groupBy("contract", "wallet").agg(
         F.try_sum(F.coalesce("in_amount", zero)).alias("received"),
         F.try_sum(F.coalesce("out_amount", zero)).alias("sent"),
+        F.try_sum(F.coalesce("net_raw", F.lit(0).cast(INT38))).alias("net_raw"),
         F.sum("skipped").cast("long").alias("skipped"),
     )
-    narrow = DecimalType(37, 18)
-    balance = F.col("received").try_cast(narrow) - F.col("sent").try_cast(narrow)
+    # The balance is summed in base units, so it is exact whenever it fits,
+    # even when one of its sides alone does not.
+    balance = F.when(F.col("net_raw").isNotNull(), exact_signed_tokens(F.col("net_raw")))
     return sums.select(
         hex_text("contract").alias("contract"),
         hex_text("wallet").alias("wallet"),
