@@ -82,21 +82,38 @@ def percent_text(value: Column) -> Column:
     return F.concat(value.cast("string"), F.lit("%"))
 
 
+def negated(value: Column) -> Column:
+    """``-value`` for 38-digit decimals, exactly.
+
+    Spark's unary minus on decimals goes through a 34-digit context and fails
+    on longer values; multiplying by -1 keeps every digit.
+    """
+    return (value * F.lit(-1)).cast(INT38)
+
+
+def _point_placed(digits: Column, decimals: int) -> Column:
+    """Unsigned integer digits as text with a decimal point ``decimals`` from the right."""
+    # lpad also cuts longer strings down to its width, so pad only short ones.
+    padded = F.when(F.length(digits) <= decimals, F.lpad(digits, decimals + 1, "0")).otherwise(digits)
+    length = F.length(padded)
+    integer_part = padded.substr(F.lit(1), length - F.lit(decimals))
+    fraction = padded.substr(length - F.lit(decimals - 1), F.lit(decimals))
+    return F.concat(integer_part, F.lit("."), fraction)
+
+
 def exact_tokens(amount_raw: Column, decimals: int = 18) -> Column:
     """Base units as whole tokens with ``decimals`` places, exactly.
 
     Multiplying by 10^-decimals would round to fewer places, so the decimal
-    point is placed in the integer's digits instead.
+    point is placed in the integer's digits instead.  NULL when the result
+    does not fit 38 digits.
     """
-    text = amount_raw.cast(INT38).cast("string")
-    # lpad also cuts longer strings down to its width, so pad only short ones.
-    digits = F.when(F.length(text) <= decimals, F.lpad(text, decimals + 1, "0")).otherwise(text)
-    length = F.length(digits)
-    integer_part = digits.substr(F.lit(1), length - F.lit(decimals))
-    fraction = digits.substr(length - F.lit(decimals - 1), F.lit(decimals))
-    return F.concat(integer_part, F.lit("."), fraction).cast(DecimalType(38, decimals))
+    return exact_signed_tokens(amount_raw, decimals)
 
 
 def exact_signed_tokens(amount_raw: Column, decimals: int = 18) -> Column:
     """:func:`exact_tokens` for integers of either sign."""
-    return F.when(amount_raw < 0, -exact_tokens(-amount_raw, decimals)).otherwise(exact_tokens(amount_raw, decimals))
+    text = amount_raw.cast(INT38).cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(text, "^-", "")
+    return F.concat(sign, _point_placed(digits, decimals)).try_cast(DecimalType(38, decimals))

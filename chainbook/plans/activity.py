@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chainbook.functions.addresses import hex_text
-from chainbook.functions.amounts import INT38, MONEY, exact_signed_tokens, exact_tokens, rounded_ratio
+from chainbook.functions.amounts import INT38, MONEY, exact_signed_tokens, exact_tokens, negated, rounded_ratio
 from chainbook.functions.timeparts import day_of, hour_of
 from chainbook.operators.flows import credits_and_debits
 from chainbook.operators.trades import legs_per_transaction
@@ -259,7 +259,7 @@ def build_token_balances(ledger: Ledger) -> DataFrame:
             F.col("sender").alias("wallet"),
             F.lit(None).cast(TOKEN_UNITS).alias("in_amount"),
             F.when(usable, amount).alias("out_amount"),
-            (-F.col("amount_raw")).alias("net_raw"),
+            negated(F.col("amount_raw")).alias("net_raw"),
             F.when(~usable & (F.col("sender") != F.col("recipient")), F.lit(1)).otherwise(0).alias("skipped"),
         ),
     )

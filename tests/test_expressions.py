@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chainbook.functions.addresses import address_literal, clean_hex, hex_text
-from chainbook.functions.amounts import exact_signed_tokens, raw_amount_decimal, rounded_ratio, scaled_amount
+from chainbook.functions.amounts import exact_signed_tokens, negated, raw_amount_decimal, rounded_ratio, scaled_amount
 from chainbook.functions.timeparts import day_of, hour_of
 
 
@@ -91,9 +91,11 @@ def test_time_buckets_ignore_the_session_zone(spark):
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.integers(-(10**38) + 1, 10**38 - 1), min_size=1, max_size=30))
 def test_exact_tokens_place_the_point_without_rounding(spark, raws):
-    edges = [0, 1, 10**17, 10**18 - 1, 10**18, 837628972407733994568, 10**38 - 1]
+    edges = [0, 1, 10**17, 10**18 - 1, 10**18, 837628972407733994568, 10**20 - 1, 10**20, 10**38 - 1]
+    edges += [12345678901234567890123456789012345678]
     values = raws + edges + [-v for v in edges]
-    df = spark.createDataFrame([(str(v),) for v in values], "raw string")
-    got = df.select(exact_signed_tokens(F.col("raw").cast("decimal(38,0)")).alias("t")).collect()
+    df = spark.createDataFrame([(Decimal(v),) for v in values], "raw decimal(38,0)")
+    got = df.select(exact_signed_tokens(F.col("raw")).alias("t"), negated(F.col("raw")).alias("n")).collect()
     for raw, row in zip(values, got):
-        assert row["t"] == Decimal(raw).scaleb(-18), raw
+        assert row["t"] == Decimal(raw).scaleb(-18, Context(prec=50)), raw
+        assert row["n"] == -raw, raw

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from ledger_rows import (
     A,
@@ -191,3 +191,24 @@ def test_unusable_amounts_add_nothing(spark):
 def test_start_that_is_not_on_the_hour_rounds_up(spark):
     later = ledger(spark, start=datetime(2024, 1, 1, 10, 30))
     assert [r[0] for r in rows(build_supply_timeline(later))] == [at("14:00"), at("12:00"), at("11:00")]
+
+
+def test_token_balances_keep_every_digit_of_long_amounts(spark):
+    from ledger_rows import nft_frame, token_frame
+
+    from chainbook.plans.activity import build_token_balances
+    from chainbook.sources.ledger import Ledger
+
+    # Made-up 38-digit amounts, longer than Spark's 34-digit negation keeps.
+    long_amount = "12345678901234567890123456789012345678"
+    tokens = token_frame(spark, raw={0: long_amount, 1: "9" * 38})
+    got = {(r.contract, r.wallet): r for r in build_token_balances(Ledger(nft_frame(spark), tokens, CONFIG)).collect()}
+    payer = got[(text(USD), text(C))]
+    assert payer.sent == Decimal("12345678901234567895.123456789012345678")
+    assert payer.balance == payer.sent.copy_negate()
+    assert got[(text(USD), text(B))].received == Decimal("12345678901234567890.123456789012345678")
+    per_token = {}
+    with localcontext(prec=60):
+        for (contract, _), r in got.items():
+            per_token[contract] = per_token.get(contract, 0) + r.balance
+    assert set(per_token.values()) == {0}
