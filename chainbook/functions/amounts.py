@@ -68,7 +68,7 @@ def rounded_ratio(num: Column | str, den: Column | str, digits: int, factor: int
     y = F.abs(d) * F.lit(2)
     magnitude = ((x - x % y) / y).cast(INT38)
     negative = (n < 0) != (d < 0)
-    signed = F.when(negative & (magnitude != 0), -magnitude).otherwise(magnitude)
+    signed = F.when(negative & (magnitude != 0), negated(magnitude)).otherwise(magnitude)
     return from_units(signed, digits)
 
 
