@@ -234,7 +234,7 @@ def build_marketplace_share(ledger: Ledger) -> DataFrame:
     legs = ledger.token_events(columns=["amount_raw", "amount"], by_tx=True)
     sales = pair_totals(events, legs).groupBy("operator", "contract").agg(
         F.count(F.lit(1)).alias("sales"),
-        dec0(F.sum("quantity")).alias("items"),
+        dec0(F.coalesce(F.sum("quantity"), F.lit(0))).alias("items"),
         F.sum("pair_amount").cast(MONEY).alias("volume"),
     )
     per_contract = sales.groupBy("contract").agg(F.sum("volume").cast(MONEY).alias("contract_volume"))
