@@ -14,7 +14,7 @@ OUTPUT_SETTING = "spark.chainbook.outputDir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints.
 
-    ``chainbook.output.dir`` wins when set; otherwise the cluster's
+    ``spark.chainbook.outputDir`` wins when set; otherwise the cluster's
     ``spark.checkpoint.dir``.  Jobs never fall back to a machine-local folder:
     an executor may die at any time, and only a shared folder survives it.
     """
