@@ -82,13 +82,13 @@ def percent_text(value: Column) -> Column:
     return F.concat(value.cast("string"), F.lit("%"))
 
 
-def negated(value: Column) -> Column:
-    """``-value`` for 38-digit decimals, exactly.
+def negated(value: Column, dtype: DecimalType = INT38) -> Column:
+    """``-value`` for 38-digit decimals of type ``dtype``, exactly.
 
     Spark's unary minus on decimals goes through a 34-digit context and fails
     on longer values; multiplying by -1 keeps every digit.
     """
-    return (value * F.lit(-1)).cast(INT38)
+    return (value * F.lit(-1)).cast(dtype)
 
 
 def _point_placed(digits: Column, decimals: int) -> Column:

@@ -84,3 +84,47 @@ def running_sum(df: DataFrame, value: str, order: str, out: str, group_cols: Seq
     """
     w = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy(order)
     return df.withColumn(out, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def running_totals(
+    df: DataFrame,
+    values: Sequence[str],
+    order: Sequence[Column],
+    group_cols: Sequence[str],
+    prefix: str = "running_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``prefix + value``: the running sum of each of ``values`` within its
+    group of ``group_cols``, in ``order``, current row included.
+
+    A window partitioned by the group alone puts a hot group in one task.
+    Here the rows are range-partitioned on (group, order) instead, so a large
+    group is cut into several slices.  Each slice sums its own part, and only
+    the groups cut by a slice boundary need an offset.  There are at most two
+    per slice, so the table of offsets has at most two rows per slice, whatever
+    the data size.  ``order`` must be a total order within a group.
+    """
+    keys = [F.col(g).asc() for g in group_cols] + list(order)
+    n = partitions or _shuffle_partitions(df)
+    tagged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    group = F.struct(*group_cols)
+    edges = tagged.groupBy("_slice").agg(F.min(group).alias("_lo"), F.max(group).alias("_hi"))
+    # A group is cut when it is the last group of one slice and the first of a later one.
+    ends = edges.select(F.explode(F.array("_lo", "_hi")).alias("_g")).groupBy("_g").count()
+    cut = ends.where(F.col("count") > 1).select(F.col("_g.*"))
+    sums = [F.sum(v).alias(f"_part_{v}") for v in values]
+    parts = tagged.join(F.broadcast(cut), list(group_cols), "left_semi").groupBy("_slice", *group_cols).agg(*sums)
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_slice", *group_cols, *[F.sum(f"_part_{v}").over(earlier).alias(f"_offset_{v}") for v in values]
+    )
+    within = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), ["_slice", *group_cols], "left")
+    for v in values:
+        zero = F.lit(0).cast(df.schema[v].dataType)
+        out = out.withColumn(f"{prefix}{v}", F.coalesce(F.col(f"_offset_{v}"), zero) + F.sum(v).over(within))
+    return out.drop("_slice", *[f"_offset_{v}" for v in values])

@@ -224,6 +224,47 @@ def daily_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_daily_last_price(load(spark, data_dir))
 
 
+def build_collection_price_candles(ledger: Ledger) -> DataFrame:
+    """Per collection and hour: open, high, low and close unit price of its trades.
+
+    A trade's unit price follows the daily price rule: the transaction's
+    lowest-indexed payment leg divided by the event's quantity; trades without
+    a price (quantity 0 or NULL, unusable amount) are left out.  Open and close
+    are the earliest and latest trade by (block_time, tx_hash, log_index),
+    found with min and max over structs, which are partial aggregates: a busy
+    collection-hour is combined map-side and never reaches one task whole.
+    """
+    events = ledger.nft_events(columns=["block_time", "contract", "quantity"], by_tx=True)
+    per_tx = legs_per_transaction(ledger.token_events(columns=["amount_raw", "amount"], by_tx=True))
+    q, a = F.col("quantity"), F.col("first_leg_amount")
+    priced = (
+        events.join(per_tx.select("tx_hash", "first_leg_amount"), "tx_hash")
+        .where((q != 0) & a.isNotNull())
+        .withColumn("price", a.cast("double") / q.cast("double"))
+    )
+    moment = F.struct("block_time", "tx_hash", "log_index", "price")
+    candles = priced.groupBy("contract", hour_of("block_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.min(moment).alias("first"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max(moment).alias("last"),
+    )
+    return candles.select(
+        hex_text("contract").alias("contract"),
+        "hour",
+        "trades",
+        F.col("first.price").alias("open"),
+        "high",
+        "low",
+        F.col("last.price").alias("close"),
+    )
+
+
+def collection_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_collection_price_candles(load(spark, data_dir))
+
+
 def build_marketplace_share(ledger: Ledger) -> DataFrame:
     """Per marketplace and collection: sales, items, volume and share of the collection's volume."""
     markets = addresses_with_role(ledger.registry, "marketplace")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.addresses import hex_text
-from chainbook.functions.amounts import INT38, MONEY
-from chainbook.operators.ranking import rank_rows
+from chainbook.functions.amounts import INT38, MONEY, negated
+from chainbook.operators.ranking import rank_rows, running_totals
 from chainbook.operators.trades import allocated_totals, legs_per_transaction, matched_pairs, pair_totals
 from chainbook.plans.common import collection_name, dec0, load, watched_collections
 from chainbook.sources.ledger import Ledger
@@ -204,3 +204,66 @@ def build_trader_net_flow(ledger: Ledger) -> DataFrame:
 
 def trader_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_trader_net_flow(load(spark, data_dir))
+
+
+def build_wallet_trade_history(ledger: Ledger) -> DataFrame:
+    """Per wallet and collection, every trade it took part in, in time order, with
+    the running items and cash that trader_net_flow totals.
+
+    Trades and their quantities and amounts are those of the leaderboard: each
+    item event of either collection whose transaction has a payment leg, with
+    its quantity times the number of legs and the sum of the legs.  A buyer's
+    row adds the items and subtracts the cash; a seller's row does the opposite,
+    so the last row of each (wallet, collection) equals its net flow.  A wallet
+    trading with itself has a buy row followed by a sell row.  The running sums
+    are cut into range slices, so that one very active wallet, such as the mint
+    address selling every paid mint, is not summed in a single task.
+    """
+    trades = pair_totals(watched_events(ledger), payment_legs(ledger))
+    q = F.coalesce(F.col("pair_quantity"), F.lit(0).cast(INT38))
+    a = F.coalesce(F.col("pair_amount"), F.lit(0).cast(MONEY))
+    sides = F.array(
+        F.struct(
+            F.lit("buy").alias("side"),
+            F.col("recipient").alias("wallet"),
+            q.alias("item_change"),
+            negated(a, MONEY).alias("cash_change"),
+        ),
+        F.struct(
+            F.lit("sell").alias("side"),
+            F.col("sender").alias("wallet"),
+            negated(q).alias("item_change"),
+            a.cast(MONEY).alias("cash_change"),
+        ),
+    )
+    rows = trades.select(
+        "collection",
+        "tx_hash",
+        "log_index",
+        "block_time",
+        dec0("pair_quantity").alias("quantity"),
+        F.col("pair_amount").cast(MONEY).alias("amount"),
+        F.inline(sides),
+    )
+    history = running_totals(
+        rows,
+        ["item_change", "cash_change"],
+        [F.asc("block_time"), F.asc("tx_hash"), F.asc("log_index"), F.asc("side")],
+        ["wallet", "collection"],
+    )
+    return history.select(
+        hex_text("wallet").alias("wallet"),
+        "collection",
+        hex_text("tx_hash").alias("tx"),
+        "log_index",
+        "block_time",
+        "side",
+        "quantity",
+        "amount",
+        dec0("running_item_change").alias("net_items"),
+        F.col("running_cash_change").cast(MONEY).alias("net_cash"),
+    )
+
+
+def wallet_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_wallet_trade_history(load(spark, data_dir))

@@ -212,3 +212,19 @@ def test_token_balances_keep_every_digit_of_long_amounts(spark):
         for (contract, _), r in got.items():
             per_token[contract] = per_token.get(contract, 0) + r.balance
     assert set(per_token.values()) == {0}
+
+
+def test_treasury_outflows_mirror_the_receipts(spark):
+    from chainbook.plans.donations import build_treasury_outflows
+
+    payouts = ledger(
+        spark,
+        nft_rows=NFT_ROWS + [(12, 0, "15:00", PRIMARY, TREASURY, TREASURY, B, 1)],
+        token_rows=TOKEN_ROWS + [(16, 0, USD, TREASURY, A, "4"), (17, 0, USD, TREASURY, A, "0.5")],
+    )
+    got = sorted(rows(build_treasury_outflows(payouts)))
+    assert got == [
+        ("nft", text(PRIMARY), 1, 1, Decimal("1.000000")),
+        ("token", text(USD), 1, 2, Decimal("4.500000")),
+    ]
+    assert rows(build_treasury_outflows(ledger(spark))) == []

@@ -87,6 +87,25 @@ def test_allocated_amounts_sum_to_what_was_paid(spark, data_dir):
     assert off.count() == 0
 
 
+def test_trade_history_ends_at_the_net_flow(spark, data_dir):
+    history = trading.wallet_trade_history(spark, data_dir)
+    last = history.groupBy("wallet", "collection").agg(
+        F.max_by(F.struct("net_items", "net_cash"), F.struct("block_time", "tx", "log_index", "side")).alias("m")
+    )
+    ends = last.select("collection", "wallet", "m.net_items", "m.net_cash")
+    flow = trading.trader_net_flow(spark, data_dir).select("collection", "wallet", "net_items", "net_cash")
+    assert rows(ends) == rows(flow)
+
+
+def test_treasury_flows_in_and_out_cover_its_token_balances(spark, data_dir):
+    sent = {r.contract: r.events for r in donations.treasury_outflows(spark, data_dir).where("kind = 'token'").collect()}
+    received = {
+        r.contract: r.events for r in donations.treasury_receipts_by_token(spark, data_dir).where("kind = 'token'").collect()
+    }
+    assert set(sent) | set(received)
+    assert all(n > 0 for n in list(sent.values()) + list(received.values()))
+
+
 def test_game_rounds_add_up_to_player_stats(spark, data_dir):
     rounds = game.game_rounds(spark, data_dir)
     per_wallet = rounds.groupBy("wallet").agg(
