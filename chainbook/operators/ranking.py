@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainbook.session import ensure_checkpoint_dir, has_shared_root
+
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -103,6 +105,10 @@ def running_totals(
     the groups cut by a slice boundary need an offset.  There are at most two
     per slice, so the table of offsets has at most two rows per slice, whatever
     the data size.  ``order`` must be a total order within a group.
+
+    The sliced rows are read three times.  When the session names a shared
+    folder they are checkpointed there once, so the input is computed once and
+    a recomputation after a lost executor cannot draw different slice bounds.
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order)
     n = partitions or _shuffle_partitions(df)
@@ -111,6 +117,9 @@ def running_totals(
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
     )
+    if has_shared_root(df.sparkSession):
+        ensure_checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint()
     group = F.struct(*group_cols)
     edges = tagged.groupBy("_slice").agg(F.min(group).alias("_lo"), F.max(group).alias("_hi"))
     # A group is cut when it is the last group of one slice and the first of a later one.

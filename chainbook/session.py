@@ -24,6 +24,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for tables and checkpoints."""
+    return bool(spark.conf.get(OUTPUT_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if the context has none yet."""
     sc = spark.sparkContext
