@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,28 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sliced(df: DataFrame, keys: Sequence[Column], n: int) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``keys``, each row tagged with its
+    ``_slice`` and an increasing ``_pos`` within it.
+
+    The result is read more than once.  Read lazily, each read could plan its
+    own range exchange with its own sampled bounds, and the slices would not
+    agree.  So it is materialised once: checkpointed to the shared folder when
+    the session names one, otherwise persisted.
+    """
+    tagged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    spark = df.sparkSession
+    if has_shared_root(spark):
+        ensure_checkpoint_dir(spark)
+        return tagged.checkpoint()
+    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def rank_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -38,12 +61,7 @@ def rank_rows(
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order)
     n = partitions or _shuffle_partitions(df)
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
+    tagged = _sliced(df, keys, n)
     slices = tagged.groupBy("_slice", *group_cols).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )
@@ -106,20 +124,11 @@ def running_totals(
     per slice, so the table of offsets has at most two rows per slice, whatever
     the data size.  ``order`` must be a total order within a group.
 
-    The sliced rows are read three times.  When the session names a shared
-    folder they are checkpointed there once, so the input is computed once and
-    a recomputation after a lost executor cannot draw different slice bounds.
+    The sliced rows are read three times, from one materialisation.
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order)
     n = partitions or _shuffle_partitions(df)
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    if has_shared_root(df.sparkSession):
-        ensure_checkpoint_dir(df.sparkSession)
-        tagged = tagged.checkpoint()
+    tagged = _sliced(df, keys, n).drop("_pos")
     group = F.struct(*group_cols)
     edges = tagged.groupBy("_slice").agg(F.min(group).alias("_lo"), F.max(group).alias("_hi"))
     # A group is cut when it is the last group of one slice and the first of a later one.
