@@ -165,6 +165,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     )
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, all columns included, but for near copies of a document that stays (see :func:`near_duplicates`)."""
+    dropped = near_duplicates(docs, width, threshold).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    # Written first, so that its true size decides how it is joined.
+    dropped = settled(dropped, "dropped")
+    return docs.join(dropped, docs["doc_id"].cast("long") == dropped["dropped"], "left_anti")
+
+
 def _starred(nodes: DataFrame) -> DataFrame:
     """Each bucket's members paired with its smallest member only."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")

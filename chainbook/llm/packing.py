@@ -24,27 +24,50 @@ SEQUENCE_LENGTH = 2048
 SLICES = 256
 
 
-def complement(gap: int, available: np.ndarray) -> list[int]:
-    """One to three available lengths that fill ``gap`` exactly, or none; longer ones first."""
-    if available[gap]:
-        return [gap]
-    lengths = np.flatnonzero(available[:gap])[::-1]
-
-    def pair(gap, most):
-        first = lengths[(lengths <= most) & (lengths < gap) & (2 * lengths >= gap)]
-        second = gap - first
-        fits = (available[second] > 0) & ((first != second) | (available[first] > 1))
-        return [int(first[fits][0]), int(second[fits][0])] if fits.any() else []
-
-    if found := pair(gap, gap):
-        return found
-    for longest in lengths[3 * lengths >= gap].tolist():
-        available[longest] -= 1
-        found = pair(gap - longest, longest)
-        available[longest] += 1
-        if found:
-            return [longest, *found]
-    return []
+class Lengths:
+    """How many pieces of each length are left, with an index of the sums of two of them."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts.copy()
+        self.some = (counts > 0).astype(np.int64)
+        # Ordered pairs of different lengths, and equal ones if there are two such pieces.
+        self.pairs = np.convolve(self.some, self.some)[: len(counts)]
+        once = np.flatnonzero(counts == 1)
+        self.pairs[2 * once[2 * once < len(counts)]] -= 1
+
+    def take(self, length: int, times: int = 1) -> None:
+        before = self.counts[length]
+        self.counts[length] = after = before - times
+        if before >= 2 > after and 2 * length < len(self.counts):
+            self.pairs[2 * length] -= 1
+        if before and not after:
+            self.some[length] = 0
+            self.pairs[length:] -= 2 * self.some[: len(self.some) - length]
+
+    def pair(self, gap: int) -> list[int]:
+        """Two lengths that add up to ``gap``, the first as long as can be, or none."""
+        left = self.counts[gap - gap // 2 : gap]
+        right = self.counts[gap // 2 : 0 : -1]
+        fits = np.minimum(left, right) > 0
+        if gap % 2 == 0 and gap:
+            fits[0] = left[0] > 1
+        found = np.flatnonzero(fits)
+        return [gap - gap // 2 + int(found[-1]), gap // 2 - int(found[-1])] if len(found) else []
+
+    def complement(self, gap: int) -> list[int]:
+        """One to three lengths that fill ``gap`` exactly, or none; longer ones first."""
+        if self.counts[gap]:
+            return [gap]
+        if self.pairs[gap]:
+            return self.pair(gap)
+        for longest in (np.flatnonzero(self.some[1:gap] * self.pairs[gap - 1 : 0 : -1])[::-1] + 1).tolist():
+            # The pair must not need the very piece that is taken with it.
+            self.counts[longest] -= 1
+            found = self.pair(gap - longest)
+            self.counts[longest] += 1
+            if found:
+                return [longest, *found]
+        return []
 
 
 def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
@@ -55,21 +78,22 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
     piece goes in and the rest of the gap is tried again.  A layout is repeated for
     as long as its lengths last, so the plan is short for any number of pieces.
     """
-    left, layouts = counts.copy(), []
-    while left.any():
-        available, gap, layout = left.copy(), len(counts) - 1, []
+    left, layouts = Lengths(counts), []
+    while left.some.any():
+        gap, layout = len(counts) - 1, []
         while gap:
-            fits = np.flatnonzero(available[: gap + 1])
+            fits = np.flatnonzero(left.some[: gap + 1])
             if not len(fits):
                 break
-            for length in (layout and complement(gap, available)) or [int(fits[-1])]:
+            for length in (layout and left.complement(gap)) or [int(fits[-1])]:
                 layout.append(length)
-                available[length] -= 1
+                left.take(length)
                 gap -= length
         lengths, uses = np.unique(layout, return_counts=True)
-        times = int((left[lengths] // uses).min())
-        left[lengths] -= times * uses
-        layouts.append((layout, times))
+        more = int((left.counts[lengths] // uses).min())
+        for length, n in zip(lengths.tolist(), uses.tolist(), strict=True):
+            left.take(length, more * n)
+        layouts.append((layout, more + 1))
     return layouts
 
 

@@ -6,7 +6,7 @@ import os
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.llm.chat import formatted_conversations, parsed_turns, unescaped
@@ -15,7 +15,11 @@ from chainbook.llm.exact_dedup import exact_duplicates
 from chainbook.llm.line_dedup import without_repeated_lines
 from chainbook.llm.near_dedup import near_duplicates
 from chainbook.llm.packing import packed_documents
+from chainbook.llm.passages import without_repeated_passages
+from chainbook.llm.personal_data import EXACT, personal_data
+from chainbook.llm.quality import quality_scores
 from chainbook.llm.tables import read_table
+from chainbook.llm.warc import PAGE, read_archives, written_archives
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +77,48 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.encode("learned", "UTF-8"), 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality scores and whether it is kept."""
+    return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data: counts and a digest of the exact formats, and all spans."""
+    found = personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    rows = found.withColumn("exact", F.filter("spans", lambda s: s["exact"]))
+    digest = F.sha2(F.encode(listed(F.col("exact")), "UTF-8"), 256)
+    return rows.select("doc_id", *map(count, EXACT), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from web archives that are written from the table of pages."""
+    records = read_archives(written_archives(read_table(spark, folder, "pages")), payloads=False)
+
+    def page(column: str) -> Column:
+        return F.nullif(F.replace(column, F.lit(PAGE), F.lit("")), F.lit("")).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of 200 bytes that occur more than once, and a digest of the rest."""
+    found = without_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

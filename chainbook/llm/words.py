@@ -15,8 +15,8 @@ SLICE_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240926)
 _BYTE_VALUES = _random.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER_VALUES = _BYTE_VALUES.copy()
-_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
+LOWER_VALUES = _BYTE_VALUES.copy()
+LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -73,19 +73,23 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end; no word crosses from one text into the next."""
+    inside = ~_IS_SPACE[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[bounds] = True
+    before, after = np.r_[False, inside], np.r_[inside, False]
+    return np.flatnonzero(after & (~before | edge)), np.flatnonzero(before & (~after | edge))
+
+
 def shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, int]]:
     """For each text, the hashes of its ``width``-word shingles in order, and its number of words.
 
     A text with fewer words has its whole sequence as the only shingle; one without words has none.
     """
     for _, data, bounds in slices(texts):
-        inside = ~_IS_SPACE[data]
-        edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[bounds] = True
-        before, after = np.r_[False, inside], np.r_[inside, False]
-        starts = np.flatnonzero(after & (~before | edge))
-        ends = np.flatnonzero(before & (~after | edge))
-        hashes = RunHashes(data, _LOWER_VALUES).of(starts, ends)
+        starts, ends = word_spans(data, bounds)
+        hashes = RunHashes(data, LOWER_VALUES).of(starts, ends)
         joined = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
         for k in range(width):
             joined = mix(joined * np.uint64(3) + hashes[k : k + len(joined)])
