@@ -49,7 +49,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 def _design(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Presence and density of each selected feature, and a constant."""
     dense = counts >= np.maximum(1, DENSE * words)[:, None]
-    return np.c_[counts > 0, dense, np.ones(len(counts), bool)].astype(np.float64)
+    return np.c_[counts > 0, dense, np.ones(len(counts), bool)]
 
 
 class TextClassifier:
@@ -70,10 +70,12 @@ class TextClassifier:
             best = np.argsort(-strength, kind="stable")[:FEATURES]
             chosen = np.union1d(chosen, best[strength[best] >= LEAST_DEVIATION])
         self.features = known[chosen]
-        counts = np.zeros((n, len(chosen)))
-        column = np.searchsorted(chosen, index)
-        hit = np.flatnonzero(np.isin(index, chosen))
-        counts[rows[hit], column[hit]] = np.concatenate([np.zeros(0), *(s[1] for s in samples)])[hit]
+        column = np.full(len(known), -1, np.int32)
+        column[chosen] = np.arange(len(chosen))
+        column = column[index]
+        hit = np.flatnonzero(column >= 0)
+        counts = np.zeros((n, len(chosen)), np.int32)
+        counts[rows[hit], column[hit]] = np.concatenate([np.zeros(0, np.int32), *(s[1] for s in samples)])[hit]
         design = _design(counts, np.array([s[2] for s in samples], dtype=np.float64))
         self.weights = np.stack([_fitted(design, label) for label in labels.T], axis=1)
 
@@ -85,7 +87,7 @@ class TextClassifier:
                 at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
                 hit = self.features[at] == features
                 np.add.at(counts, (rows[hit], at[hit]), 1)
-            good, clean = (1 / (1 + np.exp(-_design(counts, words) @ self.weights))).T
+            good, clean = (1 / (1 + np.exp(-(_design(counts, words) @ self.weights)))).T
             scores.append(good * clean)
         return np.concatenate(scores)
 
@@ -96,9 +98,13 @@ def _fitted(design: np.ndarray, label: np.ndarray, penalty: float = 1.0) -> np.n
     # A class that never occurs would push the constant to infinity.
     ridge[-1] = 1e-3
     for _ in range(12):
-        chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (label - chance) - ridge * weights
-        curve = (design * (chance * (1 - chance))[:, None]).T @ design + np.diag(ridge)
+        slope, curve = -ridge * weights, np.diag(ridge)
+        # Blocks of rows keep the copies small.
+        for first in range(0, len(design), 1000):
+            block = design[first : first + 1000].astype(np.float64)
+            chance = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
+            slope += block.T @ (label[first : first + 1000] - chance)
+            curve += (block * (chance * (1 - chance))[:, None]).T @ block
         step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-4:
