@@ -19,7 +19,7 @@ INT38 = DecimalType(38, 0)
 MONEY = DecimalType(38, 6)
 
 # Base-unit amounts that fit a 38-digit decimal: 1 to 38 decimal digits.
-VALID_RAW_AMOUNT = r"^[0-9]{1,38}$"
+VALID_RAW_AMOUNT = r"^[0-9]{1,38}\z"
 
 
 def _col(c: Column | str) -> Column:

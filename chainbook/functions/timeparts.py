@@ -7,6 +7,8 @@ the result independent of the session zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_literal(moment: datetime) -> Column:
+    """``moment`` as a UTC wall-clock time; a plain literal would shift with the session zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_of(ts: Column | str) -> Column:
     """The start of the UTC hour that holds ``ts``."""
     t = _col(ts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainbook.functions.addresses import hex_text
 from chainbook.functions.amounts import INT38, MONEY, percent_text, rounded_ratio
-from chainbook.functions.timeparts import day_of, hour_of
+from chainbook.functions.timeparts import day_of, hour_of, utc_literal
 from chainbook.operators.flows import holder_balances, wallet_flows
 from chainbook.operators.ranking import top_k_per_group
 from chainbook.operators.trades import legs_per_transaction, pair_totals
@@ -314,7 +314,7 @@ def top_buyers_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_holder_snapshot_as_of(ledger: Ledger, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every wallet's balance in every collection from events before ``as_of`` only."""
-    events = ledger.nft_events(F.col("block_time") < F.lit(as_of), FLOW_COLUMNS)
+    events = ledger.nft_events(F.col("block_time") < utc_literal(as_of), FLOW_COLUMNS)
     return holder_balances(events, ["contract"]).select(
         hex_text("contract").alias("contract"), hex_text("wallet").alias("wallet"), "balance"
     )

@@ -81,9 +81,8 @@ def build_approx_unit_price_quantiles(ledger: Ledger) -> DataFrame:
     events = ledger.nft_events(columns=["block_time", "contract", "sender", "recipient", "quantity"], by_tx=True)
     legs = ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
     pairs = matched_pairs(events, legs)
-    priced = pairs.where(
-        F.col("amount").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") != 0)
-    ).select(
+    # A comparison with NULL is no match, so NULL amounts and quantities are left out too.
+    priced = pairs.where((F.col("amount") != 0) & (F.col("quantity") != 0)).select(
         "contract",
         day_of("block_time").alias("day"),
         (F.col("amount").cast("double") / F.col("quantity").cast("double")).alias("unit_price"),

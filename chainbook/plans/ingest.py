@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.amounts import VALID_RAW_AMOUNT, raw_amount_decimal
-from chainbook.functions.timeparts import day_of
+from chainbook.functions.timeparts import day_of, utc_literal
 from chainbook.plans import donations, game, holders, supply, trading
 from chainbook.session import ensure_checkpoint_dir, new_run_dir, read_parquet_if_exists
 from chainbook.sources.ledger import Ledger, read_nft_transfers, read_token_transfers
@@ -164,9 +164,9 @@ def merge_nft_batch(spark: SparkSession, raw: DataFrame, table_dir: str, upper:
     """
     state = f"{table_dir}/_bounds"
     lower = committed_bound(spark, state)
-    window = F.col("ingested_at") <= F.lit(upper)
+    window = F.col("ingested_at") <= utc_literal(upper)
     if lower is not None:
-        window &= F.col("ingested_at") > F.lit(lower)
+        window &= F.col("ingested_at") > utc_literal(lower)
     good, bad = clean_nft_events(raw.where(window))
     merge_events(spark, good, f"{table_dir}/ledger")
     merge_events(spark, bad, f"{table_dir}/quarantine")
@@ -177,9 +177,9 @@ def merge_token_batch(spark: SparkSession, raw: DataFrame, table_dir: str, upper
     """The same merge for the payment-leg feed, under the payment ingest rules."""
     state = f"{table_dir}/_bounds"
     lower = committed_bound(spark, state)
-    window = F.col("ingested_at") <= F.lit(upper)
+    window = F.col("ingested_at") <= utc_literal(upper)
     if lower is not None:
-        window &= F.col("ingested_at") > F.lit(lower)
+        window &= F.col("ingested_at") > utc_literal(lower)
     good, bad = clean_token_events(raw.where(window))
     merge_events(spark, good, f"{table_dir}/ledger")
     merge_events(spark, bad, f"{table_dir}/quarantine")

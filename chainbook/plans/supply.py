@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.amounts import INT38, fixed_text, rounded_ratio
-from chainbook.functions.timeparts import hour_of
+from chainbook.functions.timeparts import hour_of, utc_literal
 from chainbook.operators.ranking import running_sum
 from chainbook.plans.common import dec0, hour_ceiling, load, qty0
 from chainbook.sources.ledger import Ledger
@@ -37,7 +37,7 @@ def activity_spine(ledger: Ledger) -> DataFrame:
     """
     start = hour_ceiling(ledger.config.start)
     return (
-        ledger.nft.where(F.col("block_time") >= F.lit(start))
+        ledger.nft.where(F.col("block_time") >= utc_literal(start))
         .select(hour_of("block_time").alias("bucket"))
         .distinct()
     )
@@ -84,11 +84,11 @@ def hourly_supply(ledger: Ledger) -> DataFrame:
     """
     c = ledger.config
     start = hour_ceiling(c.start)
-    events = supply_events(ledger).where(F.col("block_time") >= F.lit(start))
+    events = supply_events(ledger).where(F.col("block_time") >= utc_literal(start))
     measures = supply_measures(events, c)
     newcomers = (
         first_primary_mints(ledger)
-        .where(F.col("first_time") >= F.lit(start))
+        .where(F.col("first_time") >= utc_literal(start))
         .groupBy(hour_of("first_time").alias("bucket"))
         .agg(F.count(F.lit(1)).alias("new_wallets"))
     )

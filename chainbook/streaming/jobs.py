@@ -4,8 +4,8 @@ Every job is a Structured Streaming query over a folder of feed files,
 processed in ``foreachBatch`` with ``trigger(availableNow=True)``: it takes
 whatever has arrived, commits its progress in the checkpoint folder and
 stops.  Run it again (or on a schedule) to pick up new files; a run that
-dies mid-batch replays that batch, and the keyed writes make the replay
-harmless.  Lateness is unbounded by design: the ledger tables, not a
+dies mid-batch replays that batch, and what it writes replaces what the stopped
+run had written.  Lateness is unbounded by design: the ledger tables, not a
 watermark, decide whether an event is new.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chainbook.config import LedgerConfig
 from chainbook.functions.addresses import hex_text
 from chainbook.functions.amounts import INT38, MONEY, raw_amount_decimal
-from chainbook.functions.timeparts import day_of, hour_of
+from chainbook.functions.timeparts import day_of, hour_of, utc_literal
 from chainbook.operators.flows import wallet_flows
 from chainbook.plans.chainwide import hourly_activity
 from chainbook.plans.common import hour_ceiling
@@ -31,7 +31,7 @@ from chainbook.session import ensure_checkpoint_dir, new_run_dir, read_parquet_i
 from chainbook.sources.ledger import Ledger
 from chainbook.sources.registry import clean_registry, config_from_registry, read_registry
 from chainbook.sources.schemas import EVENT_KEY, NFT_SCHEMA, TOKEN_SCHEMA
-from chainbook.streaming.tables import overwrite_partitions, upsert_aggregate
+from chainbook.streaming.tables import folded, merge_batch, overwrite_partitions, put_deltas
 
 NFT_FEED = "nft_transfers*.parquet"
 TOKEN_FEED = "token_transfers*.parquet"
@@ -103,7 +103,7 @@ def stream_hourly_activity(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = merge_events(session, distinct_events(batch), f"{out_dir}/events")
+        fresh = merge_batch(session, distinct_events(batch), f"{out_dir}/events", batch_id)
         days = [r["block_date"] for r in fresh.select("block_date").distinct().collect()]
         if not days:
             return
@@ -126,23 +126,12 @@ def stream_hourly_collection_activity(spark: SparkSession, data_dir: str) -> Dat
 
 
 def stream_balances(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = NFT_FEED) -> str:
-    """Upsert every (collection, wallet) balance as events arrive, each event once."""
+    """Keep what each batch adds to every (collection, wallet) balance, each event once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = merge_events(session, distinct_events(batch), f"{out_dir}/events")
-        deltas = wallet_flows(fresh, ["contract"]).drop("balance")
-        upsert_aggregate(
-            session,
-            f"{out_dir}/balances",
-            deltas,
-            ["contract", "wallet"],
-            [
-                F.sum("in_qty").cast(INT38).alias("in_qty"),
-                F.sum("out_qty").cast(INT38).alias("out_qty"),
-                F.max("ever_received").alias("ever_received"),
-            ],
-        )
+        fresh = merge_batch(session, distinct_events(batch), f"{out_dir}/events", batch_id)
+        put_deltas(wallet_flows(fresh, ["contract"]).drop("balance"), f"{out_dir}/balances", batch_id)
 
     _run_twice(lambda: read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
     return f"{out_dir}/balances"
@@ -150,8 +139,13 @@ def stream_balances(spark: SparkSession, feed_dir: str, out_dir: str, pattern: s
 
 def stream_holder_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     path = stream_balances(spark, data_dir, new_run_dir(spark, "stream_holder_balances"), "nft_transfers.parquet")
+    merge = [
+        F.sum("in_qty").cast(INT38).alias("in_qty"),
+        F.sum("out_qty").cast(INT38).alias("out_qty"),
+        F.max("ever_received").alias("ever_received"),
+    ]
     return (
-        spark.read.parquet(path)
+        folded(spark, path, ["contract", "wallet"], merge)
         .where("ever_received")
         .select(
             hex_text("contract").alias("contract"),
@@ -253,13 +247,13 @@ def stream_trade_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_donors(
     spark: SparkSession, feed_dir: str, out_dir: str, config: LedgerConfig, pattern: str = TOKEN_FEED
 ) -> str:
-    """Upsert each donor's first and last gift, count, largest gift and total."""
+    """Keep what each batch adds to each donor's first and last gift, count, largest gift and total."""
     is_donation = (F.col("contract") == config.lit("stablecoin")) & (F.col("recipient") == config.lit("treasury"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         gifts = distinct_events(batch.where(is_donation))
-        fresh = merge_events(session, gifts, f"{out_dir}/donations")
+        fresh = merge_batch(session, gifts, f"{out_dir}/donations", batch_id)
         legs = Ledger(fresh.drop("block_date"), fresh, config, deduplicated=True)
         amounts = legs.token_events(columns=["block_time", "sender", "amount"])
         deltas = amounts.groupBy("sender").agg(
@@ -269,19 +263,7 @@ def stream_donors(
             F.max("amount").cast(MONEY).alias("largest"),
             F.sum("amount").cast(MONEY).alias("total"),
         )
-        upsert_aggregate(
-            session,
-            f"{out_dir}/donors",
-            deltas,
-            ["sender"],
-            [
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("donations").cast("long").alias("donations"),
-                F.max("largest").cast(MONEY).alias("largest"),
-                F.sum("total").cast(MONEY).alias("total"),
-            ],
-        )
+        put_deltas(deltas, f"{out_dir}/donors", batch_id)
 
     _run_twice(lambda: read_feed(spark, feed_dir, pattern, TOKEN_SCHEMA), handle, f"{out_dir}/_checkpoint")
     return f"{out_dir}/donors"
@@ -291,7 +273,14 @@ def stream_donation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     config, _ = registry_config(spark, data_dir)
     out = new_run_dir(spark, "stream_donation_totals")
     path = stream_donors(spark, data_dir, out, config, "token_transfers.parquet")
-    return spark.read.parquet(path).select(
+    merge = [
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("donations").cast("long").alias("donations"),
+        F.max("largest").cast(MONEY).alias("largest"),
+        F.sum("total").cast(MONEY).alias("total"),
+    ]
+    return folded(spark, path, ["sender"], merge).select(
         hex_text("sender").alias("wallet"), "first_time", "last_time", "donations", "largest", "total"
     )
 
@@ -314,37 +303,26 @@ def stream_supply(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = merge_events(session, distinct_events(batch), f"{out_dir}/events")
-        measures = supply_measures(fresh, config).withColumn("events", F.lit(1))
-        upsert_aggregate(
-            session,
-            f"{out_dir}/hours",
-            measures,
-            ["bucket"],
-            [
-                F.sum("primary_minted").cast(INT38).alias("primary_minted"),
-                F.sum("burned").cast(INT38).alias("burned"),
-                F.sum("reward_minted").cast(INT38).alias("reward_minted"),
-                F.max("events").alias("events"),
-            ],
-        )
+        fresh = merge_batch(session, distinct_events(batch), f"{out_dir}/events", batch_id)
+        put_deltas(supply_measures(fresh, config), f"{out_dir}/hours", batch_id)
         firsts = fresh.where(is_first_mint).groupBy(F.col("recipient").alias("wallet")).agg(
             F.min("block_time").alias("first_time")
         )
-        upsert_aggregate(session, f"{out_dir}/first_mints", firsts, ["wallet"], [F.min("first_time").alias("first_time")])
+        put_deltas(firsts, f"{out_dir}/first_mints", batch_id)
         changed = fresh.agg(F.min("block_time")).first()[0]
         if changed is None:
             return
-        hours = session.read.parquet(f"{out_dir}/hours")
-        first_mints = read_parquet_if_exists(session, f"{out_dir}/first_mints")
+        sums = [F.sum(c).cast(INT38).alias(c) for c in ("primary_minted", "burned", "reward_minted")]
+        hours = folded(session, f"{out_dir}/hours", ["bucket"], sums)
+        first_mints = folded(session, f"{out_dir}/first_mints", ["wallet"], [F.min("first_time").alias("first_time")])
         newcomers = (
-            first_mints.where(F.col("first_time") >= F.lit(start))
+            first_mints.where(F.col("first_time") >= utc_literal(start))
             .groupBy(hour_of("first_time").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("new_wallets"))
         )
-        spine = hours.where(F.col("bucket") >= F.lit(start)).select("bucket")
-        report = supply_report(assemble_supply(spine, hours.drop("events", "key_bucket"), newcomers))
-        changed_day = F.to_date(F.lit(changed))
+        spine = hours.where(F.col("bucket") >= utc_literal(start)).select("bucket")
+        report = supply_report(assemble_supply(spine, hours, newcomers))
+        changed_day = F.to_date(utc_literal(changed))
         rows = report.withColumn("day", F.to_date("bucket")).where(F.col("day") >= changed_day)
         overwrite_partitions(rows, f"{out_dir}/report", "day")
 

@@ -1,4 +1,4 @@
-"""Keyed upserts of small aggregate tables, shared by the streaming jobs."""
+"""Tables that streaming jobs keep: every write can be repeated after a stop without changing the result."""
 
 from __future__ import annotations
 
@@ -7,53 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainbook.plans.ingest import new_events_only
 from chainbook.session import ensure_checkpoint_dir, read_parquet_if_exists
 
-BUCKETS = 32
+def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the events of ``batch`` that earlier batches did not bring; return them.
 
+    Events carry the id of their batch.  A batch that is replayed after a stop
+    therefore finds the same new events again, and replaces what it had written.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = read_parquet_if_exists(spark, path)
+    earlier = None if stored is None else stored.where(F.col("batch_id") != batch_id)
+    fresh = new_events_only(batch, earlier).checkpoint()
+    rows = fresh.repartition("block_date").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(rows, path, "batch_id", "block_date")
+    return fresh
 
-def bucket_of(keys: Sequence[str], buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
+def put_deltas(deltas: DataFrame, path: str, batch_id: int) -> None:
+    """Store what one batch adds to an aggregate; a replay replaces it, so nothing counts twice."""
+    deltas.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-def upsert_aggregate(
-    spark: SparkSession,
-    path: str,
-    deltas: DataFrame,
-    keys: Sequence[str],
-    merge: Sequence[Column],
-    buckets: int = BUCKETS,
-) -> None:
-    """Fold ``deltas`` into the table at ``path`` by ``keys``.
 
-    The table is partitioned into hash buckets of the key; only the buckets a
-    batch touches are read, merged with ``merge`` (aggregates over the union
-    of old rows and deltas) and overwritten.  The merged rows are
-    checkpointed first, so the overwrite never reads the files it replaces.
-    """
-    ensure_checkpoint_dir(spark)
-    deltas = deltas.withColumn("key_bucket", bucket_of(keys, buckets))
-    touched = [r["key_bucket"] for r in deltas.select("key_bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = read_parquet_if_exists(spark, path)
-    rows = deltas
-    if existing is not None:
-        rows = existing.where(F.col("key_bucket").isin(touched)).unionByName(deltas)
-    merged = rows.groupBy(*keys, "key_bucket").agg(*merge).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_bucket")
-        .parquet(path)
-    )
+def folded(spark: SparkSession, path: str, keys: Sequence[str], merge: Sequence[Column]) -> DataFrame:
+    """The aggregate by ``keys`` over the deltas of all batches."""
+    return spark.read.parquet(path).groupBy(*keys).agg(*merge)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*columns)
         .parquet(path)
     )
