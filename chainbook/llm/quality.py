@@ -78,6 +78,9 @@ class TextClassifier:
         counts[rows[hit], column[hit]] = np.concatenate([np.zeros(0, np.int32), *(s[1] for s in samples)])[hit]
         design = _design(counts, np.array([s[2] for s in samples], dtype=np.float64))
         self.weights = np.stack([_fitted(design, label) for label in labels.T], axis=1)
+        if not n:
+            # Nothing speaks against any text.
+            self.weights[-1] = 10.0
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         scores = [np.zeros(0)]
