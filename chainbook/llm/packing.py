@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainbook.llm.tables import settled, text_key
+from chainbook.llm.words import slices
 
 SEQUENCE_LENGTH = 2048
+# Text encoded at once; every distinct word in it is encoded a single time.
+ENCODED_BYTES = 1 << 23
 # Pieces of one length are numbered in this many independent slices.
 SLICES = 256
 
@@ -131,8 +134,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part, rows = batch.slice(first, 256), []
+            for first, _, bounds in slices(batch["text"], ENCODED_BYTES):
+                part, rows = batch.slice(first, len(bounds) - 1), []
                 for row, ids in enumerate(word_ids(tokenizer, part["text"])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     rows += [(row, k, s, ids[s : s + length]) for k, s in enumerate(range(0, len(ids), length))]
