@@ -27,8 +27,12 @@ SPACING = 1.2
 RATE = 20.0
 # Members compared with one copy of their bucket's leader, and rows per block of a bucket.
 BLOCK = 512
+# Pairs of sketches compared at once.
+PAIRS = 1 << 14
 # Candidates stay while a similarity at the threshold is at most this much less likely (in log units).
 SLACK = 12.0
+# Partners that a document tries in each block of its buckets before components are joined and all others are tried.
+FIRST_PARTNERS = 4
 
 _SKETCH = (
     "doc_id long, text_key long, n_shingles long, set_a long, set_b long, registers binary, buckets array<long>"
@@ -75,6 +79,10 @@ def likely_similar(left: np.ndarray, right: np.ndarray, n_left, n_right, thresho
     The counts of larger, smaller and equal registers have a multinomial
     likelihood given the similarity and both known set sizes.
     """
+    close = np.minimum(n_left, n_right) >= threshold * np.maximum(n_left, n_right) - 1e-9
+    if not close.all():
+        close[close] = likely_similar(left[close], right[close], n_left[close], n_right[close], threshold)
+        return close
     total = (n_left + n_right).astype(float)
     u, v = n_left / total, n_right / total
     more, less = (left > right).sum(axis=1), (left < right).sum(axis=1)
@@ -93,7 +101,7 @@ def likely_similar(left: np.ndarray, right: np.ndarray, n_left, n_right, thresho
     grid = np.linspace(0, 1, 41)
     best = np.max([likelihood(top * x) for x in grid], axis=0)
     near = np.max([likelihood(np.minimum(top, threshold + (1 - threshold) * x)) for x in grid[::4]], axis=0)
-    return (top >= threshold) & (near >= best - SLACK)
+    return near >= best - SLACK
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -151,10 +159,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         "nodes",
     )
     same = members.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node.doc_id").alias("b"))
-    links = settled(_verified(docs, _starred(nodes), nodes, width, threshold), "verified")
-    roots = settled(connected_components(links), "roots")
-    rest = _verified(docs, _across(nodes, roots, threshold), nodes, width, threshold)
-    components = connected_components(links.union(rest).union(same.where("a <> b").distinct()))
+    same = same.where("a <> b").distinct()
+    links = settled(_verified(docs, _probable(_starred(nodes), nodes, threshold), width, threshold).union(same), "verified")
+    components = settled(connected_components(links), "components")
+    for partners in (FIRST_PARTNERS, None):
+        pairs = settled(_across(nodes, components, threshold, partners), "across")
+        if pairs.isEmpty():
+            break
+        links = settled(links.union(_verified(docs, pairs.select("leader", "member"), width, threshold)), "verified")
+        components = settled(connected_components(links), "components")
+        if pairs.where("more").isEmpty():
+            break
     named = found.select("doc_id", "n_shingles").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return named.select(
@@ -181,17 +196,18 @@ def _starred(nodes: DataFrame) -> DataFrame:
     return pairs.select("leader", F.col("node").alias("member")).distinct()
 
 
-def _across(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+def _across(nodes: DataFrame, components: DataFrame, threshold: float, partners: int | None) -> DataFrame:
     """Probable pairs inside buckets that still hold several components.
 
-    Members that the leader's links left apart are compared block by block on
-    their registers.  Only pairs of different components that the likelihood
-    supports come out.
+    Members that earlier links left apart are compared block by block on their
+    registers.  Only pairs of different components that the likelihood supports
+    come out, each from the first band that its two members share.  With ``partners``, they are each member's most similar ones of a
+    block, and ``more`` tells whether it has others.
     """
     entries = (
-        nodes.select("node", F.col("node.doc_id").alias("id"), F.explode("buckets").alias("bucket"))
-        .join(roots, "id", "left")
-        .select("bucket", "node", F.coalesce("component", "id").alias("component"))
+        nodes.select("node", F.col("node.doc_id").alias("id"), F.posexplode("buckets").alias("band", "bucket"))
+        .join(components, "id", "left")
+        .select("band", "bucket", "node", F.coalesce("component", "id").alias("component"))
     )
     open_buckets = (
         entries.groupBy("bucket")
@@ -205,36 +221,48 @@ def _across(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
         F.least("own", "other").alias("i"),
         F.greatest("own", "other").alias("j"),
         "own",
+        "band",
         "component",
         "node",
     )
     dealt = dealt.join(nodes.select("node", "n_shingles", "registers"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
-        own, component = table["own"].to_numpy(), table["component"].to_numpy()
-        sizes, nodes_ = table["n_shingles"].to_numpy(), table["node"].combine_chunks()
+        own, component, sizes = (table[c].to_numpy() for c in ("own", "component", "n_shingles"))
+        band, nodes_ = table["band"][0].as_py(), table["node"].combine_chunks()
         registers = np.stack([np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table["registers"]])
         first = own == own.min()
         within = first.all()
-        left, right = [], []
-        for k in np.flatnonzero(first).tolist():
-            others = np.flatnonzero((component != component[k]) & ((np.arange(len(own)) > k) if within else ~first))
-            if len(others):
-                same = np.broadcast_to(registers[k], (len(others), REGISTERS))
-                n = np.full(len(others), sizes[k])
-                others = others[likely_similar(same, registers[others], n, sizes[others], threshold)]
-                left += [k] * len(others)
-                right += others.tolist()
-        pick = lambda rows: nodes_.take(pa.array(rows, pa.int64()))
-        return pa.table({"leader": pick(left), "member": pick(right)})
+        rows, columns = np.flatnonzero(first), np.arange(len(own)) if within else np.flatnonzero(~first)
+        step = max(1, PAIRS // len(columns)) if len(columns) else len(rows)
+        left, right, more = [], [], []
+        for at in range(0, len(rows), step):
+            some = rows[at : at + step, None]
+            apart = (component[some] != component[columns]) & ((columns > some) | (not within))
+            i, j = np.nonzero(apart)
+            i, j = some[i, 0], columns[j]
+            equal = registers[i] == registers[j]
+            shared = equal[:, : band * BAND_ROWS].reshape(len(i), band, BAND_ROWS).all(axis=2).any(axis=1)
+            i, j, equal = i[~shared], j[~shared], equal[~shared].sum(axis=1)
+            likely = likely_similar(registers[i], registers[j], sizes[i], sizes[j], threshold)
+            i, j, equal = i[likely], j[likely], equal[likely]
+            order = np.lexsort((-equal, i))
+            i, j = i[order], j[order]
+            start, end = np.searchsorted(i, i), np.searchsorted(i, i, "right")
+            limit = len(own) if partners is None else partners
+            chosen = np.arange(len(i)) - start < limit
+            left.append(i[chosen])
+            right.append(j[chosen])
+            more.append((end - start > limit)[chosen])
+        left, right, more = (np.concatenate(x) for x in (left, right, more))
+        return pa.table({"leader": nodes_.take(pa.array(left)), "member": nodes_.take(pa.array(right)), "more": more})
 
     node = "struct<doc_id: long, text_key: long>"
-    pairs = dealt.groupBy("bucket", "i", "j").applyInArrow(compare, f"leader {node}, member {node}")
-    return pairs.distinct()
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, f"leader {node}, member {node}, more boolean")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` of document ids whose full shingle sets are similar enough."""
+def _probable(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose sketches may be similar enough."""
     sides = [
         nodes.select(F.col("node").alias(side), F.struct("n_shingles", "registers").alias(f"{side}_sketch"))
         for side in ("leader", "member")
@@ -248,8 +276,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, t
                 mask = likely_similar(*rows, parts[0][0].to_numpy(), parts[1][0].to_numpy(), threshold)
                 yield batch.select(["leader", "member"]).filter(pa.array(mask))
 
-    likely = pairs.join(sides[0], "leader").join(sides[1], "member").select("leader", "member", "leader_sketch", "member_sketch")
-    likely = settled(likely.mapInArrow(probable, pairs.select("leader", "member").schema), "likely")
+    sketched = pairs.join(sides[0], "leader").join(sides[1], "member").select("leader", "member", "leader_sketch", "member_sketch")
+    return settled(sketched.mapInArrow(probable, pairs.select("leader", "member").schema), "likely")
+
+
+def _verified(docs: DataFrame, likely: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` of document ids whose full shingle sets are similar enough."""
     texts = docs.select(F.struct(F.col("doc_id").cast("long"), text_key().alias("text_key")).alias("node"), "text")
     # A leader's text is sent once for each block of its members, not once for each member.
     blocks = likely.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
