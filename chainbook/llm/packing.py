@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from chainbook.llm.tables import settled, text_key
 from chainbook.llm.words import slices
 
 SEQUENCE_LENGTH = 2048
-# Text encoded at once; every distinct word in it is encoded a single time.
+# Text encoded at once, which bounds the temporaries.
 ENCODED_BYTES = 1 << 23
+# Size at which a worker's table of encoded words starts afresh.
+KNOWN_BYTES = 1 << 25
 # Pieces of one length are numbered in this many independent slices.
 SLICES = 256
 
@@ -100,24 +103,52 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
     return layouts
 
 
-def word_ids(tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The token ids of each text, by encoding every distinct blank-separated word of the batch once.
+class WordEncoder:
+    """Token ids of texts, from a table of the words met so far, so that each is encoded once.
 
     Right for tokenizers that treat white space as a mere boundary.
     """
-    words = pc.split_pattern_regex(texts.fill_null(""), r"[\x20\x09-\x0D]+")
-    coded = words.flatten().dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    ids = [np.array(e.ids, dtype=np.uint32) for e in encoded]
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    starts, flat = np.cumsum(sizes) - sizes, np.concatenate([np.zeros(0, np.uint32), *ids])
-    index = coded.indices.to_numpy()
-    bounds = words.offsets.to_numpy()
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        own = index[a:b] - 0
-        n = sizes[own]
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        yield flat[np.repeat(starts[own], n) + within]
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.bounds, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, words: pa.Array) -> None:
+        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        ids = [np.array(e.ids, dtype=np.uint32) for e in encoded]
+        sizes = np.array([len(x) for x in ids], dtype=np.int64)
+        self.words = pa.concat_arrays([self.words, words])
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+        self.flat = np.concatenate([self.flat, *ids])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; NULL has none."""
+        words = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), r"[\x20\x09-\x0D]+")
+        coded = words.flatten().dictionary_encode()
+        if self.words.nbytes + self.flat.nbytes > KNOWN_BYTES:
+            self.forget()
+        self.learn(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=self.words))))
+        known = pc.index_in(coded.dictionary, value_set=self.words).to_numpy()
+        starts, sizes = self.bounds[known], np.diff(self.bounds)[known]
+        index, bounds = coded.indices.to_numpy(), words.offsets.to_numpy()
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            own = index[a:b]
+            n = sizes[own]
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield self.flat[np.repeat(starts[own], n) + within]
+
+
+@cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, one after another."""
+    return WordEncoder(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -129,14 +160,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0, length:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             for first, _, bounds in slices(batch["text"], ENCODED_BYTES):
                 part, rows = batch.slice(first, len(bounds) - 1), []
-                for row, ids in enumerate(word_ids(tokenizer, part["text"])):
+                for row, ids in enumerate(encoder.encode(part["text"])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     rows += [(row, k, s, ids[s : s + length]) for k, s in enumerate(range(0, len(ids), length))]
                 row, piece, start, ids = zip(*rows, strict=True)
