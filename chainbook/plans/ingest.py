@@ -67,9 +67,14 @@ def clean_token_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a ledger partitioned by block date, sorted by event inside each file."""
+    """Write a ledger partitioned by block date, sorted by event inside each file.
+
+    Rows are gathered by date first, so that a date has few files however many tasks
+    held its rows.  Adaptive execution splits the dates that are too large for one task.
+    """
     (
-        df.sortWithinPartitions("block_date", *EVENT_KEY)
+        df.hint("rebalance", F.col("block_date"))
+        .sortWithinPartitions("block_date", *EVENT_KEY)
         .write.mode(mode)
         .partitionBy("block_date")
         .parquet(path)
