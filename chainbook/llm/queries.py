@@ -28,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text after passages of several lines that occurred before are removed."""
+    """Every document's text after passages that occurred before are removed."""
     return without_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text")
 
 

@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages of several lines that occurred before."""
+    """All documents, without the passages that occurred before."""
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
