@@ -27,8 +27,8 @@ BLOCK_SHINGLES = 1 << 21
 class ItemIndex:
     """Sketches and full shingle sets of a block of benchmark items."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray], threshold: float):
-        self.ids, self.sets, self.threshold = ids, sets, threshold
+    def __init__(self, ids: list[int], sets: list[np.ndarray], threshold: float, widths: list[int]):
+        self.ids, self.sets, self.threshold, self.widths = ids, sets, threshold, widths
         values, owners, self.bars = [], [], np.zeros(len(ids), dtype=np.int64)
         for k, own in enumerate(sets):
             size = min(len(own), SKETCH)
@@ -62,20 +62,28 @@ def item_indexes(items: DataFrame, width: int, threshold: float) -> Iterator[Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(hashes).view(np.int64) for hashes, _ in shingles(batch["text"], width)]
-            yield pa.RecordBatch.from_arrays([batch["item_id"], pa.array(sets, pa.list_(pa.int64()))], ["item_id", "hashes"])
+            sets, widths = [], []
+            for k, (hashes, n) in enumerate(shingles(batch["text"], width)):
+                if 0 < n < width:
+                    hashes, _ = next(shingles(batch["text"].slice(k, 1), n))
+                sets.append(np.unique(hashes).view(np.int64))
+                widths.append(min(n, width))
+            columns = [batch["item_id"], pa.array(sets, pa.list_(pa.int64())), pa.array(widths, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "hashes", "width"])
 
     rows = items.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
-    sets = settled(rows.mapInArrow(run, "item_id long, hashes array<long>").where("size(hashes) > 0"), "items")
+    sets = settled(rows.mapInArrow(run, "item_id long, hashes array<long>, width int").where("size(hashes) > 0"), "items")
     total = sets.agg(F.sum(F.size("hashes"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_SHINGLES))
     for block in range(blocks):
         own = sets.where(F.pmod(F.xxhash64("item_id", "hashes"), F.lit(blocks)) == block).collect()
-        yield ItemIndex([r.item_id for r in own], [np.array(r.hashes, np.int64).view(np.uint64) for r in own], threshold)
+        hashes = [np.array(r.hashes, np.int64).view(np.uint64) for r in own]
+        yield ItemIndex([r.item_id for r in own], hashes, threshold, sorted({width, *(r.width for r in own)}))
 
 
-def _sorted_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    return (np.unique(hashes) for hashes, _ in shingles(texts, width))
+def _sorted_sets(texts: pa.Array, widths: list[int]) -> Iterator[np.ndarray]:
+    """For each text, the distinct hashes of its shingles of all ``widths``."""
+    return (np.unique(np.concatenate([hashes for hashes, _ in own])) for own in zip(*(shingles(texts, w) for w in widths), strict=True))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -83,7 +91,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
 
     An item is held when at least ``threshold`` of its distinct ``width``-word
     shingles occur in the document.  An item with fewer words is its own only
-    shingle and is held by documents that consist of just these words.  NULL,
+    shingle and is held by documents in which these words follow each other.  NULL,
     empty and blank texts hold nothing and are held by nothing.  Repeated rows give
     repeated results.  Other columns are ignored.
     """
@@ -92,7 +100,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: f
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch["doc_id"].to_pylist()
-                found = [(d, *hit) for d, own in zip(ids, _sorted_sets(batch["text"], width), strict=True) for hit in index.value.found_in(own)]
+                found = [(d, *hit) for d, own in zip(ids, _sorted_sets(batch["text"], index.value.widths), strict=True) for hit in index.value.found_in(own)]
                 columns = list(zip(*found, strict=True)) or [(), (), ()]
                 kinds = (pa.int64(), pa.int64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "item_id", "containment"])
@@ -110,7 +118,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = batch.column(position)
-                clean = [not index.value.found_in(own) for own in _sorted_sets(texts, width)]
+                clean = [not index.value.found_in(own) for own in _sorted_sets(texts, index.value.widths)]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         return docs.mapInArrow(run, docs.schema)
