@@ -1,7 +1,8 @@
 """Benchmark items that appear inside documents, found by MinHash containment.
 
-An item's size decides the length of its sketch and the number of sketch values that a document must hold before the item's full shingle set is
-looked up in it.  A short item is therefore found in a document of any length.
+An item's size decides the length of its sketch and the number of sketch values that a
+document must hold before the item's full shingle set is looked up in it. A short item
+is therefore found in a document of any length.
 """
 
 from __future__ import annotations
