@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from chainbook.llm.chat import formatted_conversations, parsed_turns, unescaped
 from chainbook.llm.decontamination import leaked_items
 from chainbook.llm.exact_dedup import exact_duplicates
+from chainbook.llm.hard_negatives import hard_negatives
 from chainbook.llm.line_dedup import without_repeated_lines
 from chainbook.llm.near_dedup import near_duplicates
 from chainbook.llm.packing import packed_documents
 from chainbook.llm.passages import without_repeated_passages
 from chainbook.llm.personal_data import EXACT, personal_data
 from chainbook.llm.quality import quality_scores
-from chainbook.llm.tables import read_table
+from chainbook.llm.sharding import sharded, text_size
+from chainbook.llm.tables import read_table, settled
+from chainbook.llm.vector_codes import vector_codes
 from chainbook.llm.warc import PAGE, read_archives, written_archives
 
 
@@ -122,3 +126,38 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 24 shards of equal size, in random order."""
+    text = F.coalesce("record.text", F.lit(""))
+    return sharded(read_table(spark, folder, "documents"), shards=24).select(
+        "record.doc_id",
+        text_size("record.text").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def confusable_vectors(rows: DataFrame) -> DataFrame:
+    """Hard negatives for one row in a hundred."""
+    return hard_negatives(rows, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code with its error, the errors of its label together, and a digest of the codebooks."""
+    codes, codebooks = vector_codes(read_table(spark, folder, "embeddings"))
+    codes = settled(codes, "codes")
+    # Written first, so that Spark knows its size and sends it to all tasks only if it is small.
+    labels = settled(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["label"])).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda k: F.lpad(F.lower(F.hex(k)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
