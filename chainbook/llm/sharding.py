@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from chainbook.llm.tables import scratch_path, settled
+from chainbook.llm.tables import settled
 
 BUCKET_BYTES = 1 << 25
 
@@ -32,28 +31,25 @@ def sharded(
     :func:`text_size`.  Repeated rows, NULL and empty texts are rows like any other, and a table
     without rows fills no shard.
 
-    Written once to the shared folder, one folder for each shard.
+    The buckets are written once to the shared folder.  Rows of a shard lie in consecutive
+    buckets, so writing the result by shard makes few files.
     """
-    spark = records.sparkSession
     size = text_size() if size is None else size
     total = records.agg(F.sum(size)).first()[0] or 0
     buckets = -(-total // bucket_bytes) or 1
     # The position tells repeated rows apart, so that they scatter like all others.
     rows = records.select(F.struct("*").alias("record")).withColumn("position", F.monotonically_increasing_id())
     bucket = F.pmod(F.xxhash64(F.lit(seed), "position"), F.lit(buckets)).cast("int")
-    scattered = settled(rows.withColumn("bucket", bucket), "scattered")
-
-    counts = settled(scattered.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-counts")
-    before = F.sum("n").over(Window.orderBy("bucket")) - F.col("n")
-    starts = counts.select("bucket", before.alias("before"), F.sum("n").over(Window.partitionBy()).alias("rows"))
+    scattered = rows.withColumn("bucket", bucket).repartitionById(buckets, F.col("bucket"))
     # Sorted first, so that the permutation does not depend on the order in which rows arrive.
     order = F.shuffle(F.sort_array(F.collect_list(F.struct("position", "record"))), seed)
-    shuffled = scattered.repartitionById(buckets, F.col("bucket")).groupBy("bucket").agg(order.alias("order"))
-    placed = shuffled.select("bucket", F.posexplode("order")).join(starts, "bucket").withColumn("place", F.col("before") + F.col("pos"))
-    placed = placed.withColumn("shard", F.expr(f"place * {shards} div rows").cast("int"))
-    slot = F.expr(f"place - (shard * rows + {shards - 1}) div {shards}")
+    shuffled = scattered.groupBy("bucket").agg(order.alias("order")).select("bucket", F.posexplode("order"))
+    written = settled(shuffled.select("bucket", "pos", "col.record"), "buckets")
 
-    path = scratch_path(spark, "shards")
-    placed.select("shard", slot.alias("slot"), F.col("col.record").alias("record")).write.partitionBy("shard").parquet(path)
-    record = records.select(F.struct("*").alias("record")).schema["record"]
-    return spark.read.schema(StructType([StructField("slot", LongType()), record, StructField("shard", IntegerType())])).parquet(path)
+    counts = written.groupBy("bucket").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("bucket")) - F.col("n")
+    starts = settled(counts.select("bucket", before.alias("before"), F.sum("n").over(Window.partitionBy()).alias("rows")), "starts")
+    placed = written.join(starts, "bucket").withColumn("place", F.col("before") + F.col("pos"))
+    placed = placed.withColumn("shard", F.expr(f"place * {shards} div rows").cast("int"))
+    first = F.expr(f"(shard * rows + {shards - 1}) div {shards}")
+    return placed.select("shard", (F.col("place") - first).alias("slot"), "record")
