@@ -59,19 +59,25 @@ def rounded_ratio(num: Column | str, den: Column | str, digits: int, factor: int
     """``factor x num / den`` rounded half-up (away from zero) to ``digits`` places.
 
     ``num`` and ``den`` must be integer-valued.  The result is an exact
-    decimal(38, digits), NULL when either input is NULL or ``den`` is 0.
+    decimal(38, digits), NULL when either input is NULL, ``den`` is 0 or a
+    value on the way exceeds 38 digits, so that one absurd row stops no report.
     """
     n = _col(num).cast(INT38)
     d = F.nullif(_col(den).cast(INT38), F.lit(0).cast(INT38))
     mult = factor * 10**digits
-    x = F.abs(n) * F.lit(2 * mult) + F.abs(d)
-    y = F.abs(d) * F.lit(2)
+    x = F.try_add(F.try_multiply(F.abs(n), F.lit(2 * mult)).try_cast(INT38), F.abs(d)).try_cast(INT38)
+    y = F.try_multiply(F.abs(d), F.lit(2)).try_cast(INT38)
     magnitude = ((x - x % y) / y).cast(INT38)
     negative = (n < 0) != (d < 0)
     signed = F.when(negative & (magnitude != 0), negated(magnitude)).otherwise(magnitude)
     return from_units(signed, digits)
 
 
+def whole_sum(value: Column) -> Column:
+    """The sum of integers as decimal(38,0); NULL when it or one of them is over 38 digits, that is NULL."""
+    return F.when(F.count(value) == F.count(F.lit(1)), F.try_sum(value)).try_cast(INT38)
+
+
 def fixed_text(value: Column) -> Column:
     """A fixed-point decimal as plain text, e.g. ``1.667``; NULL stays NULL."""
     return value.cast("string")

@@ -29,14 +29,14 @@ def wallet_flows(events: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
     """Per (``group_cols``, wallet): ``in_qty``, ``out_qty``, ``balance`` and ``ever_received``.
 
     One shuffle by wallet; partial aggregation absorbs hot addresses such as
-    the mint address before the shuffle.
+    the mint address before the shuffle.  Sums over 38 digits are NULL.
     """
     flows = credits_and_debits(events, keep=group_cols)
     return (
         flows.groupBy(*group_cols, "wallet")
         .agg(
-            F.sum("received").cast(INT38).alias("in_qty"),
-            F.sum("sent").cast(INT38).alias("out_qty"),
+            F.try_sum("received").cast(INT38).alias("in_qty"),
+            F.try_sum("sent").cast(INT38).alias("out_qty"),
             F.max("is_credit").alias("ever_received"),
         )
         .withColumn("balance", (F.col("in_qty") - F.col("out_qty")).cast(INT38))

@@ -106,6 +106,52 @@ def running_sum(df: DataFrame, value: str, order: str, out: str, group_cols: Seq
     return df.withColumn(out, F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+class Slices:
+    """Rows in group and time order, cut into slices, for running values that stay distributed.
+
+    A window partitioned by the group alone puts a hot group in one task.
+    Here the rows are range-partitioned on (group, order) instead, so a large
+    group is cut into several slices.  Each slice works out its own part, and only
+    the groups cut by a slice boundary need to know what came before.  There are at
+    most two per slice, so that table has at most two rows per slice, whatever
+    the data size.  ``order`` must be a total order within a group, and group
+    columns must not be NULL.
+
+    ``rows`` are read several times, from one materialisation.  Running values can build on
+    one another: add a column to ``rows``, then take its running value.
+    """
+
+    # How the slices before a row combine with its own slice.
+    _FOLDS = {"sum": (F.sum, lambda a, b: a + b), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+
+    def __init__(self, df: DataFrame, order: Sequence[Column], group_cols: Sequence[str], partitions: int | None = None):
+        self.order, self.group_cols = list(order), list(group_cols)
+        keys = [F.col(g).asc() for g in group_cols] + self.order
+        self.rows = _sliced(df, keys, partitions or _shuffle_partitions(df)).drop("_pos")
+        group = F.struct(*group_cols)
+        edges = self.rows.groupBy("_slice").agg(F.min(group).alias("_lo"), F.max(group).alias("_hi"))
+        # A group is cut when it is the last group of one slice and the first of a later one.
+        ends = edges.select(F.explode(F.array("_lo", "_hi")).alias("_g")).groupBy("_g").count()
+        self.cut = ends.where(F.col("count") > 1).select(F.col("_g.*"))
+
+    def add_running(self, fold: str, values: Sequence[str], prefix: str) -> None:
+        """Add ``prefix + value``: the running ``sum``, ``min`` or ``max`` of each value, current row included."""
+        aggregate, combine = self._FOLDS[fold]
+        own = ["_slice", *self.group_cols]
+        parts = self.rows.join(F.broadcast(self.cut), self.group_cols, "left_semi").groupBy(*own)
+        parts = parts.agg(*[aggregate(v).alias(f"_part_{v}") for v in values])
+        earlier = Window.partitionBy(*self.group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = parts.select(*own, *[aggregate(f"_part_{v}").over(earlier).alias(f"_offset_{v}") for v in values])
+        within = Window.partitionBy(*own).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        out = self.rows.join(F.broadcast(offsets), own, "left")
+        for v in values:
+            before = F.col(f"_offset_{v}")
+            if fold == "sum":
+                before = F.coalesce(before, F.lit(0).cast(self.rows.schema[v].dataType))
+            out = out.withColumn(f"{prefix}{v}", combine(before, aggregate(v).over(within)))
+        self.rows = out.drop(*[f"_offset_{v}" for v in values])
+
+
 def running_totals(
     df: DataFrame,
     values: Sequence[str],
@@ -115,34 +161,8 @@ def running_totals(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + value``: the running sum of each of ``values`` within its
-    group of ``group_cols``, in ``order``, current row included.
-
-    A window partitioned by the group alone puts a hot group in one task.
-    Here the rows are range-partitioned on (group, order) instead, so a large
-    group is cut into several slices.  Each slice sums its own part, and only
-    the groups cut by a slice boundary need an offset.  There are at most two
-    per slice, so the table of offsets has at most two rows per slice, whatever
-    the data size.  ``order`` must be a total order within a group.
-
-    The sliced rows are read three times, from one materialisation.
+    group of ``group_cols``, in ``order``, current row included (see :class:`Slices`).
     """
-    keys = [F.col(g).asc() for g in group_cols] + list(order)
-    n = partitions or _shuffle_partitions(df)
-    tagged = _sliced(df, keys, n).drop("_pos")
-    group = F.struct(*group_cols)
-    edges = tagged.groupBy("_slice").agg(F.min(group).alias("_lo"), F.max(group).alias("_hi"))
-    # A group is cut when it is the last group of one slice and the first of a later one.
-    ends = edges.select(F.explode(F.array("_lo", "_hi")).alias("_g")).groupBy("_g").count()
-    cut = ends.where(F.col("count") > 1).select(F.col("_g.*"))
-    sums = [F.sum(v).alias(f"_part_{v}") for v in values]
-    parts = tagged.join(F.broadcast(cut), list(group_cols), "left_semi").groupBy("_slice", *group_cols).agg(*sums)
-    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "_slice", *group_cols, *[F.sum(f"_part_{v}").over(earlier).alias(f"_offset_{v}") for v in values]
-    )
-    within = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(F.broadcast(offsets), ["_slice", *group_cols], "left")
-    for v in values:
-        zero = F.lit(0).cast(df.schema[v].dataType)
-        out = out.withColumn(f"{prefix}{v}", F.coalesce(F.col(f"_offset_{v}"), zero) + F.sum(v).over(within))
-    return out.drop("_slice", *[f"_offset_{v}" for v in values])
+    slices = Slices(df, order, group_cols, partitions)
+    slices.add_running("sum", values, prefix)
+    return slices.rows.drop("_slice")

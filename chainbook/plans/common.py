@@ -50,3 +50,9 @@ def dec0(col: Column | str) -> Column:
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a global aggregate (always exactly one row) as safe to broadcast."""
     return F.broadcast(df)
+
+
+def without_known(ledger: Ledger, df: DataFrame, column: str) -> DataFrame:
+    """``df`` without the rows whose binary address in ``column`` is in the registry, whatever its role."""
+    known = ledger.registry.select(F.unhex(F.substring("address", 3, 40)).alias("known"))
+    return df.join(known, df[column] == known["known"], "left_anti")
