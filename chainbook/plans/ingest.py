@@ -3,8 +3,8 @@
 The raw feeds repeat some deliveries and carry unusable values.  The clean
 ledgers hold one row per event ``(tx_hash, log_index)``, partitioned by
 block date; rows that cannot be used go to a quarantine table with the
-reason.  Every write is a full overwrite or a keyed, idempotent append, so
-reruns and restarts neither lose nor double events.
+reason.  A full ingest overwrites its tables, and an incremental merge adds each
+event once and shows it in one step, so reruns and restarts neither lose nor double events.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from chainbook.functions.amounts import VALID_RAW_AMOUNT, raw_amount_decimal
 from chainbook.functions.timeparts import day_of, utc_literal
 from chainbook.plans import donations, game, holders, supply, trading
-from chainbook.session import ensure_checkpoint_dir, new_run_dir, read_parquet_if_exists
+from chainbook.session import new_run_dir
 from chainbook.sources.ledger import Ledger, read_nft_transfers, read_token_transfers
 from chainbook.sources.registry import clean_registry, config_from_registry, read_registry, required_addresses
 from chainbook.sources.schemas import EVENT_KEY, NFT_SCHEMA, TOKEN_SCHEMA
+from chainbook.sources.versions import VersionedTables
 
 NFT_COLUMNS = [f.name for f in NFT_SCHEMA.fields]
 LEG_COLUMNS = [f.name for f in TOKEN_SCHEMA.fields if f.name not in ("raw_amount", "ingested_at")] + [
@@ -134,61 +135,37 @@ def new_events_only(batch: DataFrame, table: DataFrame | None) -> DataFrame:
     """
     if table is None:
         return batch
+    # One row per date, however many events there are.
     dates = [r["block_date"] for r in batch.select("block_date").distinct().collect()]
     present = table.where(F.col("block_date").isin(dates)).select(*EVENT_KEY, "block_date")
-    return batch.join(present, [*EVENT_KEY, "block_date"], "left_anti")
+    return batch.join(present, [*EVENT_KEY, "block_date"], "left_anti").select(*batch.columns)
 
 
-def merge_events(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Append the events of ``batch`` that ``path`` does not hold yet; return them.
-
-    The returned rows are checkpointed before the append, so they stay the
-    batch's new events after the table has grown.  Appending the same batch
-    again adds nothing.
-    """
-    ensure_checkpoint_dir(spark)
-    fresh = new_events_only(batch, read_parquet_if_exists(spark, path)).checkpoint()
-    write_by_date(fresh, path, mode="append")
-    return fresh
+def versioned_ledger(spark: SparkSession, root: str) -> VersionedTables:
+    """The clean ledger and its quarantine below ``root``, changed together or not at all."""
+    return VersionedTables(spark, root, write=write_by_date)
 
 
-def committed_bound(spark: SparkSession, state_path: str) -> datetime | None:
-    """The ingestion time up to which batches have been committed, if any."""
-    state = read_parquet_if_exists(spark, state_path)
-    if state is None:
-        return None
-    return state.agg(F.max("bound")).first()[0]
+def merge_batch_into(tables: VersionedTables, good: DataFrame, bad: DataFrame, bound: str) -> None:
+    """Add the events that the ledger and the quarantine do not hold yet, and record ``bound``."""
+    version = tables.latest()
+    changes = {"ledger": good, "quarantine": bad}
+    tables.commit({name: new_events_only(rows, tables.read(name, version)) for name, rows in changes.items()}, bound)
 
 
-def merge_nft_batch(spark: SparkSession, raw: DataFrame, table_dir: str, upper: datetime) -> None:
-    """Merge raw NFT rows that arrived after the committed bound and up to ``upper``.
+def merge_arrivals(spark: SparkSession, raw: DataFrame, root: str, upper: datetime) -> None:
+    """Merge raw rows of either feed that arrived after the committed bound and up to ``upper``.
 
-    The bound is recorded only after both tables are written; a run that
-    stops earlier is redone by the next run, whose keyed merge skips the
-    events already written.
+    A run that stops before it commits leaves the tables as they were, and the next
+    run takes the same rows again.  Running twice adds nothing.
     """
-    state = f"{table_dir}/_bounds"
-    lower = committed_bound(spark, state)
-    window = F.col("ingested_at") <= utc_literal(upper)
-    if lower is not None:
-        window &= F.col("ingested_at") > utc_literal(lower)
-    good, bad = clean_nft_events(raw.where(window))
-    merge_events(spark, good, f"{table_dir}/ledger")
-    merge_events(spark, bad, f"{table_dir}/quarantine")
-    spark.createDataFrame([(upper,)], "bound timestamp_ntz").write.mode("append").parquet(state)
-
-
-def merge_token_batch(spark: SparkSession, raw: DataFrame, table_dir: str, upper: datetime) -> None:
-    """The same merge for the payment-leg feed, under the payment ingest rules."""
-    state = f"{table_dir}/_bounds"
-    lower = committed_bound(spark, state)
+    tables = versioned_ledger(spark, root)
     window = F.col("ingested_at") <= utc_literal(upper)
+    lower = tables.latest().bound
     if lower is not None:
-        window &= F.col("ingested_at") > utc_literal(lower)
-    good, bad = clean_token_events(raw.where(window))
-    merge_events(spark, good, f"{table_dir}/ledger")
-    merge_events(spark, bad, f"{table_dir}/quarantine")
-    spark.createDataFrame([(upper,)], "bound timestamp_ntz").write.mode("append").parquet(state)
+        window &= F.col("ingested_at") > utc_literal(datetime.fromisoformat(lower))
+    clean = clean_token_events if "raw_amount" in raw.columns else clean_nft_events
+    merge_batch_into(tables, *clean(raw.where(window)), upper.isoformat())
 
 
 def arrival_bounds(raw: DataFrame, batches: int) -> list[datetime]:
@@ -204,22 +181,21 @@ def arrival_bounds(raw: DataFrame, batches: int) -> list[datetime]:
     return [c for c in cuts if c < row["last"]] + [row["last"]]
 
 
+def merge_feed(spark: SparkSession, raw: DataFrame, root: str, batches: int) -> DataFrame:
+    """The clean ledger of ``raw`` after merging it in ``batches`` steps, in order of arrival."""
+    for upper in arrival_bounds(raw, batches):
+        merge_arrivals(spark, raw, root, upper)
+    return versioned_ledger(spark, root).read("ledger")
+
+
 def ledger_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Build the clean NFT ledger by merging the feed batch by batch, in arrival order.
+    """The clean NFT ledger, built by merging the feed batch by batch; the payment legs are merged beside it.
 
-    The last batch is merged twice, as a restarted run would, to show that a
-    rerun adds nothing.  The result equals a one-shot ingest of the feed.
+    The result equals a one-shot ingest of the feed.
     """
-    raw = read_nft_transfers(spark, os.path.join(data_dir, "nft_transfers.parquet"))
     out = new_run_dir(spark, "ledger_incremental_merge")
-    bounds = arrival_bounds(raw, batches)
-    for upper in bounds:
-        merge_nft_batch(spark, raw, out, upper)
-    merge_nft_batch(spark, raw, out, bounds[-1])
-    tokens = read_token_transfers(spark, os.path.join(data_dir, "token_transfers.parquet"))
-    for upper in arrival_bounds(tokens, batches):
-        merge_token_batch(spark, tokens, f"{out}/tokens", upper)
-    return spark.read.parquet(f"{out}/ledger")
+    merge_feed(spark, read_token_transfers(spark, os.path.join(data_dir, "token_transfers.parquet")), f"{out}/tokens", batches)
+    return merge_feed(spark, read_nft_transfers(spark, os.path.join(data_dir, "nft_transfers.parquet")), f"{out}/nft", batches)
 
 
 # --- report refresh ----------------------------------------------------------

@@ -24,14 +24,15 @@ from chainbook.functions.timeparts import day_of, hour_of, utc_literal
 from chainbook.operators.flows import wallet_flows
 from chainbook.plans.chainwide import hourly_activity
 from chainbook.plans.common import hour_ceiling
-from chainbook.plans.ingest import clean_nft_events, merge_events, new_events_only, write_by_date
+from chainbook.plans.ingest import clean_nft_events, merge_batch_into, new_events_only, versioned_ledger, write_by_date
 from chainbook.plans.supply import assemble_supply, supply_measures, supply_report
 from chainbook.plans.trading import build_matched_trades
 from chainbook.session import ensure_checkpoint_dir, new_run_dir, read_parquet_if_exists
 from chainbook.sources.ledger import Ledger
 from chainbook.sources.registry import clean_registry, config_from_registry, read_registry
 from chainbook.sources.schemas import EVENT_KEY, NFT_SCHEMA, TOKEN_SCHEMA
-from chainbook.streaming.tables import folded, merge_batch, overwrite_partitions, put_deltas
+from chainbook.sources.versions import VersionedTables
+from chainbook.streaming.tables import keyed_table, merge_batch, overwrite_partitions, put_deltas
 
 NFT_FEED = "nft_transfers*.parquet"
 TOKEN_FEED = "token_transfers*.parquet"
@@ -63,12 +64,6 @@ def registry_config(spark: SparkSession, data_dir: str) -> tuple[LedgerConfig, D
     return config_from_registry(clean), clean
 
 
-def _run_twice(stream_factory: Callable[[], DataFrame], handle, checkpoint: str) -> None:
-    """Run a job, then restart it from its checkpoint, which must add nothing."""
-    for _ in range(2):
-        run_available(stream_factory(), handle, checkpoint)
-
-
 def distinct_events(batch: DataFrame) -> DataFrame:
     return batch.dropDuplicates(EVENT_KEY).withColumn("block_date", day_of("block_time"))
 
@@ -76,21 +71,19 @@ def distinct_events(batch: DataFrame) -> DataFrame:
 # --- ledger ------------------------------------------------------------------
 
 
-def stream_nft_ledger(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = NFT_FEED) -> str:
-    """Append the NFT feed to ``out_dir``/ledger (and /quarantine), dropping repeats."""
+def stream_nft_ledger(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = NFT_FEED) -> DataFrame:
+    """Merge the NFT feed into the ledger (and quarantine) below ``out_dir``, dropping repeats; returns the ledger."""
+    tables = versioned_ledger(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, bad = clean_nft_events(batch)
-        merge_events(batch.sparkSession, good, f"{out_dir}/ledger")
-        merge_events(batch.sparkSession, bad, f"{out_dir}/quarantine")
+        merge_batch_into(tables, *clean_nft_events(batch), str(batch_id))
 
-    _run_twice(lambda: read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
-    return f"{out_dir}/ledger"
+    run_available(read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
+    return tables.read("ledger")
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = stream_nft_ledger(spark, data_dir, new_run_dir(spark, "stream_ledger_ingest"), "nft_transfers.parquet")
-    return spark.read.parquet(path)
+    return stream_nft_ledger(spark, data_dir, new_run_dir(spark, "stream_ledger_ingest"), "nft_transfers.parquet")
 
 
 # --- hourly activity ---------------------------------------------------------
@@ -111,7 +104,7 @@ def stream_hourly_activity(
         report = hourly_activity(events, config).withColumn("day", F.to_date("hour"))
         overwrite_partitions(report, f"{out_dir}/report", "day")
 
-    _run_twice(lambda: read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
+    run_available(read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
     return f"{out_dir}/report"
 
 
@@ -125,35 +118,32 @@ def stream_hourly_collection_activity(spark: SparkSession, data_dir: str) -> Dat
 # --- holder balances ---------------------------------------------------------
 
 
-def stream_balances(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = NFT_FEED) -> str:
-    """Keep what each batch adds to every (collection, wallet) balance, each event once."""
+def balances_table(spark: SparkSession, out_dir: str) -> VersionedTables:
+    """What every wallet received and sent of every collection, one row each."""
+    sums = {"in_qty": F.try_sum("in_qty"), "out_qty": F.try_sum("out_qty"), "ever_received": F.max("ever_received")}
+    return keyed_table(spark, f"{out_dir}/balances", ["contract", "wallet"], sums)
+
+
+def stream_balances(spark: SparkSession, feed_dir: str, out_dir: str, pattern: str = NFT_FEED) -> DataFrame:
+    """Keep every (collection, wallet) balance current, each event counted once; returns the balances."""
+    balances = balances_table(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        fresh = merge_batch(session, distinct_events(batch), f"{out_dir}/events", batch_id)
-        put_deltas(wallet_flows(fresh, ["contract"]).drop("balance"), f"{out_dir}/balances", batch_id)
+        fresh = merge_batch(batch.sparkSession, distinct_events(batch), f"{out_dir}/events", batch_id)
+        put_deltas(balances, wallet_flows(fresh, ["contract"]).drop("balance"), batch_id)
 
-    _run_twice(lambda: read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
-    return f"{out_dir}/balances"
+    run_available(read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
+    return balances.read("rows")
 
 
 def stream_holder_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = stream_balances(spark, data_dir, new_run_dir(spark, "stream_holder_balances"), "nft_transfers.parquet")
-    merge = [
-        F.sum("in_qty").cast(INT38).alias("in_qty"),
-        F.sum("out_qty").cast(INT38).alias("out_qty"),
-        F.max("ever_received").alias("ever_received"),
-    ]
-    return (
-        folded(spark, path, ["contract", "wallet"], merge)
-        .where("ever_received")
-        .select(
-            hex_text("contract").alias("contract"),
-            hex_text("wallet").alias("wallet"),
-            "in_qty",
-            "out_qty",
-            (F.col("in_qty") - F.col("out_qty")).cast(INT38).alias("balance"),
-        )
+    balances = stream_balances(spark, data_dir, new_run_dir(spark, "stream_holder_balances"), "nft_transfers.parquet")
+    return balances.where("ever_received").select(
+        hex_text("contract").alias("contract"),
+        hex_text("wallet").alias("wallet"),
+        "in_qty",
+        "out_qty",
+        (F.col("in_qty") - F.col("out_qty")).cast(INT38).alias("balance"),
     )
 
 
@@ -225,12 +215,9 @@ def stream_trades(
         write_by_date(new_items, nft_dir, mode="append")
         write_by_date(new_legs, leg_dir, mode="append")
 
-    def streams() -> DataFrame:
-        nft = _tagged(read_feed(spark, feed_dir, nft_pattern, NFT_SCHEMA), "nft")
-        tokens = _tagged(read_feed(spark, feed_dir, token_pattern, TOKEN_SCHEMA), "token")
-        return nft.unionByName(tokens)
-
-    _run_twice(streams, handle, f"{out_dir}/_checkpoint")
+    nft = _tagged(read_feed(spark, feed_dir, nft_pattern, NFT_SCHEMA), "nft")
+    tokens = _tagged(read_feed(spark, feed_dir, token_pattern, TOKEN_SCHEMA), "token")
+    run_available(nft.unionByName(tokens), handle, f"{out_dir}/_checkpoint")
     return trades_dir
 
 
@@ -246,9 +233,17 @@ def stream_trade_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_donors(
     spark: SparkSession, feed_dir: str, out_dir: str, config: LedgerConfig, pattern: str = TOKEN_FEED
-) -> str:
-    """Keep what each batch adds to each donor's first and last gift, count, largest gift and total."""
+) -> DataFrame:
+    """Keep each donor's first and last gift, count, largest gift and total current; returns them."""
     is_donation = (F.col("contract") == config.lit("stablecoin")) & (F.col("recipient") == config.lit("treasury"))
+    merge = {
+        "first_time": F.min("first_time"),
+        "last_time": F.max("last_time"),
+        "donations": F.sum("donations"),
+        "largest": F.max("largest"),
+        "total": F.sum("total"),
+    }
+    donors = keyed_table(spark, f"{out_dir}/donors", ["sender"], merge)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -263,24 +258,16 @@ def stream_donors(
             F.max("amount").cast(MONEY).alias("largest"),
             F.sum("amount").cast(MONEY).alias("total"),
         )
-        put_deltas(deltas, f"{out_dir}/donors", batch_id)
+        put_deltas(donors, deltas, batch_id)
 
-    _run_twice(lambda: read_feed(spark, feed_dir, pattern, TOKEN_SCHEMA), handle, f"{out_dir}/_checkpoint")
-    return f"{out_dir}/donors"
+    run_available(read_feed(spark, feed_dir, pattern, TOKEN_SCHEMA), handle, f"{out_dir}/_checkpoint")
+    return donors.read("rows")
 
 
 def stream_donation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     config, _ = registry_config(spark, data_dir)
     out = new_run_dir(spark, "stream_donation_totals")
-    path = stream_donors(spark, data_dir, out, config, "token_transfers.parquet")
-    merge = [
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("donations").cast("long").alias("donations"),
-        F.max("largest").cast(MONEY).alias("largest"),
-        F.sum("total").cast(MONEY).alias("total"),
-    ]
-    return folded(spark, path, ["sender"], merge).select(
+    return stream_donors(spark, data_dir, out, config, "token_transfers.parquet").select(
         hex_text("sender").alias("wallet"), "first_time", "last_time", "donations", "largest", "total"
     )
 
@@ -300,21 +287,22 @@ def stream_supply(
     """
     start = hour_ceiling(config.start)
     is_first_mint = (F.col("contract") == config.lit("primary")) & (F.col("sender") == config.lit("mint"))
+    sums = {c: F.sum(c) for c in ("primary_minted", "burned", "reward_minted")}
+    hours_table = keyed_table(spark, f"{out_dir}/hours", ["bucket"], sums)
+    firsts_table = keyed_table(spark, f"{out_dir}/first_mints", ["wallet"], {"first_time": F.min("first_time")})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         fresh = merge_batch(session, distinct_events(batch), f"{out_dir}/events", batch_id)
-        put_deltas(supply_measures(fresh, config), f"{out_dir}/hours", batch_id)
+        put_deltas(hours_table, supply_measures(fresh, config), batch_id)
         firsts = fresh.where(is_first_mint).groupBy(F.col("recipient").alias("wallet")).agg(
             F.min("block_time").alias("first_time")
         )
-        put_deltas(firsts, f"{out_dir}/first_mints", batch_id)
+        put_deltas(firsts_table, firsts, batch_id)
         changed = fresh.agg(F.min("block_time")).first()[0]
         if changed is None:
             return
-        sums = [F.sum(c).cast(INT38).alias(c) for c in ("primary_minted", "burned", "reward_minted")]
-        hours = folded(session, f"{out_dir}/hours", ["bucket"], sums)
-        first_mints = folded(session, f"{out_dir}/first_mints", ["wallet"], [F.min("first_time").alias("first_time")])
+        hours, first_mints = hours_table.read("rows"), firsts_table.read("rows")
         newcomers = (
             first_mints.where(F.col("first_time") >= utc_literal(start))
             .groupBy(hour_of("first_time").alias("bucket"))
@@ -326,7 +314,7 @@ def stream_supply(
         rows = report.withColumn("day", F.to_date("bucket")).where(F.col("day") >= changed_day)
         overwrite_partitions(rows, f"{out_dir}/report", "day")
 
-    _run_twice(lambda: read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
+    run_available(read_feed(spark, feed_dir, pattern, NFT_SCHEMA), handle, f"{out_dir}/_checkpoint")
     return f"{out_dir}/report"
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.plans.ingest import new_events_only
 from chainbook.session import ensure_checkpoint_dir, read_parquet_if_exists
+from chainbook.sources.versions import VersionedTables
+
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Store the events of ``batch`` that earlier batches did not bring; return them.
@@ -25,14 +27,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int)
     return fresh
 
 
-def put_deltas(deltas: DataFrame, path: str, batch_id: int) -> None:
-    """Store what one batch adds to an aggregate; a replay replaces it, so nothing counts twice."""
-    deltas.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def keyed_table(spark: SparkSession, path: str, keys: Sequence[str], merge: Mapping[str, Column]) -> VersionedTables:
+    """A table with one row per ``keys`` that batches add to; ``merge`` combines the values of a key."""
+
+    def merged(name: str, rows: DataFrame) -> DataFrame:
+        values = [how.cast(rows.schema[column].dataType).alias(column) for column, how in merge.items()]
+        return rows.groupBy(*keys).agg(*values)
+
+    return VersionedTables(spark, path, merge=merged)
 
 
-def folded(spark: SparkSession, path: str, keys: Sequence[str], merge: Sequence[Column]) -> DataFrame:
-    """The aggregate by ``keys`` over the deltas of all batches."""
-    return spark.read.parquet(path).groupBy(*keys).agg(*merge)
+def put_deltas(table: VersionedTables, deltas: DataFrame, batch_id: int) -> None:
+    """Add what one batch brings; a replay of a batch that was committed adds nothing."""
+    last = table.latest().bound
+    if last is None or int(last) < batch_id:
+        table.commit({"rows": deltas}, str(batch_id))
 
 
 def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:

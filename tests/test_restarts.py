@@ -34,6 +34,8 @@ def test_a_stopped_batch_is_neither_lost_nor_counted_twice(spark, data_root, mon
         with pytest.raises(StreamingQueryException):
             getattr(jobs, name)(spark, folder)
     monkeypatch.setattr(jobs, write, written)
+    getattr(jobs, name)(spark, folder)
+    # Started once more, the job finds nothing new and changes nothing.
     streamed = getattr(jobs, name)(spark, folder)
     expected = batch_report(spark, folder)
     columns = columns or expected.columns
