@@ -44,21 +44,26 @@ def first_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_first_claims(load(spark, data_dir))
 
 
+def is_watched_mint(ledger: Ledger) -> Column:
+    return watched_collections(ledger) & (F.col("sender") == ledger.lit("mint"))
+
+
 def watched_mints(ledger: Ledger) -> DataFrame:
     """Mints of the primary and reward collections with their ``collection`` name."""
-    where = watched_collections(ledger) & (F.col("sender") == ledger.lit("mint"))
-    return ledger.nft_events(where, ["block_time", "contract", "recipient", "quantity"], by_tx=True).withColumn(
+    return ledger.nft_events(is_watched_mint(ledger), ["block_time", "contract", "recipient", "quantity"], by_tx=True).withColumn(
         "collection", collection_name(ledger)
     )
 
 
-def all_legs_per_tx(ledger: Ledger) -> DataFrame:
+def mint_legs_per_tx(ledger: Ledger) -> DataFrame:
+    """The payment legs of transactions with watched mints, one row per transaction."""
+    ledger = ledger.paired_with(ledger.nft.where(is_watched_mint(ledger)))
     return legs_per_transaction(ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True))
 
 
 def build_paid_mints(ledger: Ledger) -> DataFrame:
     """Mint events whose transaction carries a payment, with legs and amount paid."""
-    per_tx = all_legs_per_tx(ledger).select("tx_hash", "legs", "paid")
+    per_tx = mint_legs_per_tx(ledger).select("tx_hash", "legs", "paid")
     return watched_mints(ledger).join(per_tx, "tx_hash").select(
         hex_text("tx_hash").alias("tx"),
         "log_index",
@@ -83,7 +88,8 @@ def build_transaction_shapes(ledger: Ledger) -> DataFrame:
         .groupBy("tx_hash")
         .agg(F.count(F.lit(1)).alias("nft_events"), dec0(F.sum(qty0())).alias("items"))
     )
-    legs = ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
+    paired = ledger.paired_with(ledger.nft.where(watched_collections(ledger)))
+    legs = paired.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True)
     per_tx = legs.join(items.select("tx_hash"), "tx_hash", "left_semi").groupBy("tx_hash").agg(
         F.count(F.lit(1)).alias("legs"),
         F.countDistinct("contract").alias("tokens"),
@@ -112,7 +118,7 @@ def build_mint_revenue_daily(ledger: Ledger) -> DataFrame:
     Each paid transaction's legs count once per collection and day, however
     many mints it holds.
     """
-    per_tx = all_legs_per_tx(ledger).select("tx_hash", "paid", F.lit(True).alias("has_leg"))
+    per_tx = mint_legs_per_tx(ledger).select("tx_hash", "paid", F.lit(True).alias("has_leg"))
     mints = watched_mints(ledger).withColumn("day", day_of("block_time")).join(per_tx, "tx_hash", "left")
     by_tx = mints.groupBy("collection", "day", "tx_hash").agg(
         F.count(F.lit(1)).alias("mints"),

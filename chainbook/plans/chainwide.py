@@ -272,7 +272,7 @@ def build_marketplace_share(ledger: Ledger) -> DataFrame:
     events = Ledger(operated, ledger.tokens, ledger.config, deduplicated=ledger.deduplicated).nft_events(
         columns=["operator", "contract", "quantity"], by_tx=True
     )
-    legs = ledger.token_events(columns=["amount_raw", "amount"], by_tx=True)
+    legs = ledger.paired_with(operated).token_events(columns=["amount_raw", "amount"], by_tx=True)
     sales = pair_totals(events, legs).groupBy("operator", "contract").agg(
         F.count(F.lit(1)).alias("sales"),
         dec0(F.coalesce(F.sum("quantity"), F.lit(0))).alias("items"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.amounts import INT38
+from chainbook.session import new_run_dir
 from chainbook.sources.ledger import Ledger
 
 
@@ -16,6 +17,14 @@ def load(spark: SparkSession, data_dir: str, **config_options) -> Ledger:
     return Ledger.from_raw(spark, data_dir, **config_options)
 
 
+def as_table(report: DataFrame, name: str) -> DataFrame:
+    """``report`` written to a fresh folder of the job ``name`` in the shared folder, and read from there."""
+    spark = report.sparkSession
+    path = f"{new_run_dir(spark, name)}/{name}"
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 def hour_ceiling(moment: datetime) -> datetime:
     """The first whole hour at or after ``moment``.
 

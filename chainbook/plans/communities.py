@@ -47,7 +47,8 @@ def build_linked_claim_wallets(ledger: Ledger) -> DataFrame:
     """
     primary = F.col("contract") == ledger.lit("primary")
     moves = ledger.nft_events(primary & (F.col("quantity") > 0), ["sender", "recipient", "quantity"], by_tx=True)
-    unpaid = moves.join(ledger.tokens.select("tx_hash"), "tx_hash", "left_anti")
+    paid = ledger.paired_with(ledger.nft.where(primary)).tokens.select("tx_hash")
+    unpaid = moves.join(paid, "tx_hash", "left_anti")
     links = unpaid.select(F.col("sender").alias("a"), F.col("recipient").alias("b")).distinct()
     groups = connected_components(without_known(ledger, without_known(ledger, links, "a"), "b"))
 

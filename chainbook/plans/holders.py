@@ -14,7 +14,7 @@ from chainbook.functions.addresses import hex_text
 from chainbook.functions.amounts import INT38, percent_text, rounded_ratio
 from chainbook.operators.flows import holder_balances
 from chainbook.operators.ranking import rank_rows
-from chainbook.plans.common import dec0, load, one_row
+from chainbook.plans.common import as_table, dec0, load, one_row
 from chainbook.sources.ledger import Ledger
 
 FLOW_COLUMNS = ["contract", "sender", "recipient", "quantity"]
@@ -33,7 +33,8 @@ def build_wallet_balances(ledger: Ledger) -> DataFrame:
 
 
 def wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_wallet_balances(load(spark, data_dir))
+    """The table of balances, written for other jobs to read."""
+    return as_table(build_wallet_balances(load(spark, data_dir)), "wallet_balances")
 
 
 def distribution(balances: DataFrame, top_n: int) -> DataFrame:

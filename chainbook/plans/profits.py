@@ -28,7 +28,8 @@ def paid_transfers(ledger: Ledger, where: Column | None = None) -> DataFrame:
     """
     moves = (F.col("quantity") > 0) & (F.col("sender") != F.col("recipient"))
     events = ledger.nft_events(moves if where is None else moves & where, ITEM_COLUMNS, by_tx=True)
-    legs = legs_per_transaction(ledger.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True))
+    paired = ledger if where is None else ledger.paired_with(ledger.nft.where(where))
+    legs = legs_per_transaction(paired.token_events(columns=["contract", "amount_raw", "amount"], by_tx=True))
     paid = F.coalesce(to_units("paid", 6), F.lit(0).cast(INT38))
     # One transaction's events fit in a block, so this window stays small.
     moved = F.sum("quantity").over(Window.partitionBy("tx_hash"))

@@ -11,7 +11,7 @@ the stablecoin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.addresses import hex_text
@@ -33,7 +33,9 @@ def watched_events(ledger: Ledger) -> DataFrame:
     )
 
 
-def payment_legs(ledger: Ledger, stablecoin_only: bool = False) -> DataFrame:
+def payment_legs(ledger: Ledger, stablecoin_only: bool = False, items: Column | None = None) -> DataFrame:
+    """The payment legs of transactions with ``items``, by default events of the two collections."""
+    ledger = ledger.paired_with(ledger.nft.where(watched_collections(ledger) if items is None else items))
     where = F.col("contract") == ledger.lit("stablecoin") if stablecoin_only else None
     return ledger.token_events(where, LEG_COLUMNS, by_tx=True)
 
@@ -144,8 +146,9 @@ def latest_reward_trade(ledger: Ledger) -> DataFrame:
     transaction's leg with the lowest log index.  A per-task top-1 merged
     once, not a global sort.
     """
-    events = ledger.nft_events(F.col("contract") == ledger.lit("reward"), ["block_time", "quantity"], by_tx=True)
-    per_tx = legs_per_transaction(payment_legs(ledger)).select("tx_hash", "first_leg_amount")
+    reward = F.col("contract") == ledger.lit("reward")
+    events = ledger.nft_events(reward, ["block_time", "quantity"], by_tx=True)
+    per_tx = legs_per_transaction(payment_legs(ledger, items=reward)).select("tx_hash", "first_leg_amount")
     latest = (
         events.join(per_tx, "tx_hash")
         .orderBy(F.desc("block_time"), F.desc("tx_hash"), F.desc("log_index"))

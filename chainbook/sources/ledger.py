@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from chainbook.config import LedgerConfig
 from chainbook.functions.amounts import raw_amount_decimal, scaled_amount
+from chainbook.functions.timeparts import utc_literal
 from chainbook.sources.registry import clean_registry, config_from_registry, read_registry
 from chainbook.sources.schemas import EVENT_KEY, NFT_SCHEMA, TOKEN_SCHEMA
 
+# Item events up to which the hashes of their transactions go to all tasks, about 50 MB.
+BROADCAST_EVENTS = 1 << 20
+
 
 def read_nft_transfers(spark: SparkSession, path: str) -> DataFrame:
     """The raw NFT transfer feed, read with its declared schema."""
@@ -104,6 +108,25 @@ class Ledger:
     def lit(self, role: str) -> Column:
         return self.config.lit(role)
 
+    def paired_with(self, items: DataFrame) -> "Ledger":
+        """This ledger with only those payment legs that can belong to transactions of ``items``.
+
+        ``items`` are rows of the item log.  A transaction's events share its block, so legs outside
+        the blocks' time span are never read.  If there are few items, their transactions'
+        hashes go to all tasks, and other legs are dropped before any shuffle.  Beyond
+        that, legs of other transactions remain; the join on ``tx_hash`` drops them.
+        The items are counted when this is called.
+        """
+        n, first, last = items.agg(F.count("*"), F.min("block_time"), F.max("block_time")).first()
+        legs = self.tokens
+        if n:
+            legs = legs.where(F.col("block_time").between(utc_literal(first), utc_literal(last)))
+        if n <= BROADCAST_EVENTS:
+            # Two hashes in one 64-bit key only let a needless leg through.
+            wanted = F.broadcast(items.select(F.xxhash64("tx_hash").alias("wanted")))
+            legs = legs.join(wanted, F.xxhash64(legs["tx_hash"]) == wanted["wanted"], "left_semi")
+        return Ledger(self.nft, legs, self.config, self.registry, self.deduplicated)
+
     def _events(
         self,
         df: DataFrame,
