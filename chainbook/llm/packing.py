@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ from chainbook.llm.tables import settled, text_key
 from chainbook.llm.words import slices
 
 SEQUENCE_LENGTH = 2048
-# Text encoded at once, which bounds the temporaries.
-ENCODED_BYTES = 1 << 23
-# Size at which a worker's table of encoded words starts afresh.
-KNOWN_BYTES = 1 << 25
+# Text and new words encoded at once, which bounds the temporaries.
+ENCODED_BYTES = 1 << 22
+ENCODED_WORDS = 1 << 12
+# Size at which a worker's table of encoded words drops those not met lately.
+KNOWN_BYTES = 1 << 23
 # Pieces of one length are numbered in this many independent slices.
 SLICES = 256
 
@@ -103,6 +105,11 @@ def plan(counts: np.ndarray) -> list[tuple[list[int], int]]:
     return layouts
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start .. start + size - 1`` of every run, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class WordEncoder:
     """Token ids of texts, from a table of the words met so far, so that each is encoded once.
 
@@ -114,35 +121,44 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.forget()
-
-    def forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.bounds, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def keep(self, known: np.ndarray) -> None:
+        """Drop all words but those at the places ``known``."""
+        self.words = self.words.take(pa.array(known))
+        self.flat = self.flat[spread(self.bounds[known], np.diff(self.bounds)[known])]
+        self.bounds = np.append(0, np.cumsum(np.diff(self.bounds)[known]))
+
     def learn(self, words: pa.Array) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        ids = [np.array(e.ids, dtype=np.uint32) for e in encoded]
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
+        ids, sizes = [self.flat], [np.diff(self.bounds)]
+        for first in range(0, len(words), ENCODED_WORDS):
+            group = words.slice(first, ENCODED_WORDS).to_pylist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
         self.words = pa.concat_arrays([self.words, words])
-        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
-        self.flat = np.concatenate([self.flat, *ids])
+        self.flat = np.concatenate(ids)
+        self.bounds = np.append(0, np.cumsum(np.concatenate(sizes)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; NULL has none."""
         words = pc.split_pattern_regex(texts.cast(pa.large_string()).fill_null(""), r"[\x20\x09-\x0D]+")
         coded = words.flatten().dictionary_encode()
+        known = pc.index_in(coded.dictionary, value_set=self.words)
         if self.words.nbytes + self.flat.nbytes > KNOWN_BYTES:
-            self.forget()
-        self.learn(coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=self.words))))
-        known = pc.index_in(coded.dictionary, value_set=self.words).to_numpy()
+            self.keep(known.drop_null().to_numpy())
+            known = pc.index_in(coded.dictionary, value_set=self.words)
+        new, before = known.is_null().to_numpy(zero_copy_only=False), len(self.words)
+        self.learn(coded.dictionary.filter(pa.array(new)))
+        known = known.fill_null(0).to_numpy().astype(np.int64)
+        # New words follow the known ones in their own order.
+        known[new] = before + np.arange(new.sum())
         starts, sizes = self.bounds[known], np.diff(self.bounds)[known]
         index, bounds = coded.indices.to_numpy(), words.offsets.to_numpy()
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             own = index[a:b]
-            n = sizes[own]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield self.flat[np.repeat(starts[own], n) + within]
+            yield self.flat[spread(starts[own], sizes[own])]
 
 
 @cache
