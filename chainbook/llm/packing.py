@@ -9,6 +9,7 @@ numbered places in parallel.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -121,6 +122,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Whether plain words reach the tokenizer's model in one piece and in lower case.
+        letters, normalizer, splitter = string.ascii_letters, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letters)) if normalizer and splitter else []
+        self.plain = [piece for piece, _ in pieces] == [letters.lower()]
         self.words = pa.array([], pa.large_string())
         self.bounds, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
@@ -130,11 +135,18 @@ class WordEncoder:
         self.flat = self.flat[spread(self.bounds[known], np.diff(self.bounds)[known])]
         self.bounds = np.append(0, np.cumsum(np.diff(self.bounds)[known]))
 
+    def ids(self, words: pa.Array) -> list[list[int]]:
+        """The ids of each word.  Plain ones go straight to the model, which takes a quarter of the time."""
+        plain = pc.match_substring_regex(words, "^[A-Za-z]+$") if self.plain else pa.array([False] * len(words))
+        others = self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        model, rest = self.tokenizer.model, iter(others)
+        lower = pc.ascii_lower(words).to_pylist()
+        return [[t.id for t in model.tokenize(w)] if p else next(rest).ids for w, p in zip(lower, plain.to_pylist(), strict=True)]
+
     def learn(self, words: pa.Array) -> None:
         ids, sizes = [self.flat], [np.diff(self.bounds)]
         for first in range(0, len(words), ENCODED_WORDS):
-            group = words.slice(first, ENCODED_WORDS).to_pylist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            found = self.ids(words.slice(first, ENCODED_WORDS))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
         self.words = pa.concat_arrays([self.words, words])
