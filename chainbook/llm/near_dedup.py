@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainbook.llm.components import connected_components
 from chainbook.llm.tables import settled, text_key
 from chainbook.llm.words import mix, shingles
+from chainbook.operators.components import connected_components
 
 REGISTERS = 256
 BANDS, BAND_ROWS = 36, 7
@@ -25,14 +25,13 @@ BANDS, BAND_ROWS = 36, 7
 SPACING = 1.2
 # Rate of the exponential draws; it keeps the registers of tiny sets above zero.
 RATE = 20.0
-# Members compared with one copy of their bucket's leader, and rows per block of a bucket.
+# Members compared with one copy of their bucket's leader; rows and shingles per block of a bucket.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 19
 # Pairs of sketches compared at once.
 PAIRS = 1 << 14
 # Candidates stay while a similarity at the threshold is at most this much less likely (in log units).
 SLACK = 12.0
-# Partners that a document tries in each block of its buckets before components are joined and all others are tried.
-FIRST_PARTNERS = 4
 
 _SKETCH = (
     "doc_id long, text_key long, n_shingles long, set_a long, set_b long, registers binary, buckets array<long>"
@@ -162,14 +161,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     same = same.where("a <> b").distinct()
     links = settled(_verified(docs, _probable(_starred(nodes), nodes, threshold), width, threshold).union(same), "verified")
     components = settled(connected_components(links), "components")
-    for partners in (FIRST_PARTNERS, None):
-        pairs = settled(_across(nodes, components, threshold, partners), "across")
-        if pairs.isEmpty():
-            break
-        links = settled(links.union(_verified(docs, pairs.select("leader", "member"), width, threshold)), "verified")
-        components = settled(connected_components(links), "components")
-        if pairs.where("more").isEmpty():
-            break
+    across = settled(_across(docs, nodes, components, width, threshold), "across")
+    if not across.isEmpty():
+        components = settled(connected_components(links.union(across)), "components")
     named = found.select("doc_id", "n_shingles").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return named.select(
@@ -189,34 +183,41 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
 
 
 def _starred(nodes: DataFrame) -> DataFrame:
-    """Each bucket's members paired with its smallest member only."""
+    """Each document paired with one other: of its buckets' smallest members, the one it shares most buckets with."""
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pairs = entries.join(leaders, "bucket").where("node <> leader")
-    return pairs.select("leader", F.col("node").alias("member")).distinct()
+    pairs = entries.join(leaders, "bucket").where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
+    best = pairs.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
+    return best.select("best.leader", F.col("node").alias("member"))
 
 
-def _across(nodes: DataFrame, components: DataFrame, threshold: float, partners: int | None) -> DataFrame:
-    """Probable pairs inside buckets that still hold several components.
+def _blocks(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several components, dealt to pairs of blocks ``(bucket, i, j)``.
 
-    Members that earlier links left apart are compared block by block on their
-    registers.  Only pairs of different components that the likelihood supports
-    come out, each from the first band that its two members share.  With ``partners``, they are each member's most similar ones of a
-    block, and ``more`` tells whether it has others.
+    Members of a bucket's largest component need no comparison among themselves.  They have
+    blocks of their own, which meet only the blocks of all others.  So where few members are left
+    apart, each member is sent once or a few times, however large the bucket is.
     """
     entries = (
-        nodes.select("node", F.col("node.doc_id").alias("id"), F.posexplode("buckets").alias("band", "bucket"))
+        nodes.select("node", "n_shingles", F.col("node.doc_id").alias("id"), F.posexplode("buckets").alias("band", "bucket"))
         .join(components, "id", "left")
-        .select("band", "bucket", "node", F.coalesce("component", "id").alias("component"))
+        .select("band", "bucket", "node", "n_shingles", F.coalesce("component", "id").alias("component"))
     )
-    open_buckets = (
-        entries.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where("low < high and n > 2")
-        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    placed = entries.join(open_buckets, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+
+    def blocks(members: Column) -> Column:
+        shingles_ = F.sum(F.when(members, F.col("n_shingles")))
+        return F.greatest(F.ceil(F.count_if(members) / BLOCK), F.ceil(shingles_ / BLOCK_SHINGLES)).cast("int")
+
+    shares = entries.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    largest = largest.where("components > 1").select("bucket", F.col("main.component").alias("main"))
+    split = entries.join(largest, "bucket").withColumn("apart", F.col("component") != F.col("main"))
+    sizes = split.groupBy("bucket").agg(blocks(~F.col("apart")).alias("first"), blocks(F.col("apart")).alias("others"))
+    sizes = sizes.select("bucket", "first", (F.col("first") + F.col("others")).alias("blocks"))
+    near, far = F.pmod(F.xxhash64("node"), "first"), F.pmod(F.xxhash64("node"), F.col("blocks") - F.col("first"))
+    placed = split.join(sizes, "bucket").withColumn("own", F.when(F.col("apart"), F.col("first") + far).otherwise(near).cast("int"))
+    start = F.when(F.col("apart"), 0).otherwise(F.col("first"))
+    return placed.withColumn("other", F.explode(F.sequence(start, F.col("blocks") - 1))).select(
         "bucket",
         F.least("own", "other").alias("i"),
         F.greatest("own", "other").alias("j"),
@@ -225,40 +226,77 @@ def _across(nodes: DataFrame, components: DataFrame, threshold: float, partners:
         "component",
         "node",
     )
-    dealt = dealt.join(nodes.select("node", "n_shingles", "registers"), "node")
-
-    def compare(table: pa.Table) -> pa.Table:
-        own, component, sizes = (table[c].to_numpy() for c in ("own", "component", "n_shingles"))
-        band, nodes_ = table["band"][0].as_py(), table["node"].combine_chunks()
-        registers = np.stack([np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table["registers"]])
-        first = own == own.min()
-        within = first.all()
-        rows, columns = np.flatnonzero(first), np.arange(len(own)) if within else np.flatnonzero(~first)
-        step = max(1, PAIRS // len(columns)) if len(columns) else len(rows)
-        left, right, more = [], [], []
-        for at in range(0, len(rows), step):
-            some = rows[at : at + step, None]
-            apart = (component[some] != component[columns]) & ((columns > some) | (not within))
-            i, j = np.nonzero(apart)
-            i, j = some[i, 0], columns[j]
-            equal = registers[i] == registers[j]
-            shared = equal[:, : band * BAND_ROWS].reshape(len(i), band, BAND_ROWS).all(axis=2).any(axis=1)
-            i, j, equal = i[~shared], j[~shared], equal[~shared].sum(axis=1)
-            likely = likely_similar(registers[i], registers[j], sizes[i], sizes[j], threshold)
-            i, j, equal = i[likely], j[likely], equal[likely]
-            order = np.lexsort((-equal, i))
-            i, j = i[order], j[order]
-            start, end = np.searchsorted(i, i), np.searchsorted(i, i, "right")
-            limit = len(own) if partners is None else partners
-            chosen = np.arange(len(i)) - start < limit
-            left.append(i[chosen])
-            right.append(j[chosen])
-            more.append((end - start > limit)[chosen])
-        left, right, more = (np.concatenate(x) for x in (left, right, more))
-        return pa.table({"leader": nodes_.take(pa.array(left)), "member": nodes_.take(pa.array(right)), "more": more})
-
-    node = "struct<doc_id: long, text_key: long>"
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, f"leader {node}, member {node}, more boolean")
+
+
+def _likely_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two blocks that are of different components and probably similar, the most similar pairs first.
+
+    A pair that already shares an earlier band is left to that band's bucket.
+    """
+    own, component, sizes = (table[c].to_numpy() for c in ("own", "component", "n_shingles"))
+    band = table["band"][0].as_py()
+    registers = np.stack([np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table["registers"]])
+    first = own == own.min()
+    within = first.all()
+    rows, columns = np.flatnonzero(first), np.arange(len(own)) if within else np.flatnonzero(~first)
+    step, found = max(1, PAIRS // len(columns)), []
+    for at in range(0, len(rows), step):
+        some = rows[at : at + step, None]
+        apart = (component[some] != component[columns]) & ((columns > some) | (not within))
+        i, j = np.nonzero(apart)
+        i, j = some[i, 0], columns[j]
+        equal = registers[i] == registers[j]
+        shared = equal[:, : band * BAND_ROWS].reshape(len(i), band, BAND_ROWS).all(axis=2).any(axis=1)
+        i, j, equal = i[~shared], j[~shared], equal[~shared].sum(axis=1)
+        likely = likely_similar(registers[i], registers[j], sizes[i], sizes[j], threshold)
+        found.append((i[likely], j[likely], equal[likely]))
+    i, j, equal = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(-equal, kind="stable")
+    return i[order], j[order]
+
+
+def _across(docs: DataFrame, nodes: DataFrame, components: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The links ``(a, b)`` that join documents which earlier links left in different components.
+
+    Blocks of a bucket are first compared on registers.  Texts then follow only for members
+    with a probable partner, once for each pair of blocks.  A task confirms pairs on full
+    shingle sets until its members' components are joined, and returns just the links that did it.
+    """
+    dealt = _blocks(nodes, components).join(nodes.select("node", "n_shingles", "registers"), "node")
+    schema = dealt.schema
+
+    def involved(table: pa.Table) -> pa.Table:
+        return table.take(pa.array(np.unique(np.concatenate(_likely_pairs(table, threshold)))))
+
+    def confirm(table: pa.Table) -> pa.Table:
+        root, left, right = {}, [], []
+
+        def find(x: int) -> int:
+            while x in root:
+                x = root[x]
+            return x
+
+        component, ids = table["component"].to_pylist(), [x["doc_id"] for x in table["node"].to_pylist()]
+        sets = [np.unique(hashes) for hashes, _ in shingles(table["text"], width)]
+        for i, j in zip(*(x.tolist() for x in _likely_pairs(table, threshold)), strict=True):
+            a, b = find(component[i]), find(component[j])
+            if a != b and similar(sets[i], sets[j], threshold):
+                root[a] = b
+                left.append(ids[i])
+                right.append(ids[j])
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    pair = ["bucket", "i", "j"]
+    wanted = dealt.groupBy(*pair).applyInArrow(involved, schema)
+    texts = docs.select(F.struct(F.col("doc_id").cast("long"), text_key().alias("text_key")).alias("node"), "text")
+    # Written first, so that few members are sent to the texts and not the texts to them.
+    return settled(wanted, "wanted").join(texts, "node").groupBy(*pair).applyInArrow(confirm, "a long, b long")
+
+
+def similar(left: np.ndarray, right: np.ndarray, threshold: float) -> bool:
+    """Whether two sets of distinct hashes have a Jaccard similarity of ``threshold`` or more."""
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return both >= threshold * (len(left) + len(right) - both) - 1e-9
 
 
 def _probable(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -301,11 +339,9 @@ def _verified(docs: DataFrame, likely: DataFrame, width: int, threshold: float)
                 own = np.unique(hashes)
                 if not member:
                     leader, reference = key, own
-                elif key == leader:
-                    both = len(np.intersect1d(reference, own, assume_unique=True))
-                    if both >= threshold * (len(reference) + len(own) - both) - 1e-9:
-                        left.append(key["doc_id"])
-                        right.append(doc_id)
+                elif key == leader and similar(reference, own, threshold):
+                    left.append(key["doc_id"])
+                    right.append(doc_id)
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
     return (
