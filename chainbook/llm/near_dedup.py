@@ -157,11 +157,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .dropDuplicates(["node"]),
         "nodes",
     )
+    shared = settled(_shared_buckets(nodes), "shared-buckets")
     same = members.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node.doc_id").alias("b"))
     same = same.where("a <> b").distinct()
-    links = settled(_verified(docs, _probable(_starred(nodes), nodes, threshold), width, threshold).union(same), "verified")
+    links = settled(_verified(docs, _probable(_starred(shared), nodes, threshold), width, threshold).union(same), "verified")
     components = settled(connected_components(links), "components")
-    across = settled(_across(docs, nodes, components, width, threshold), "across")
+    across = settled(_across(docs, nodes, shared, components, width, threshold), "across")
     if not across.isEmpty():
         components = settled(connected_components(links.union(across)), "components")
     named = found.select("doc_id", "n_shingles").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -182,16 +183,21 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: float =
     return docs.join(dropped, docs["doc_id"].cast("long") == dropped["dropped"], "left_anti")
 
 
-def _starred(nodes: DataFrame) -> DataFrame:
-    """Each document paired with one other: of its buckets' smallest members, the one it shares most buckets with."""
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, band, node, n_shingles, leader)`` for buckets of two or more; ``leader`` is the smallest member."""
+    entries = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pairs = entries.join(leaders, "bucket").where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
+    return entries.join(leaders.drop("n"), "bucket")
+
+
+def _starred(shared: DataFrame) -> DataFrame:
+    """Each document paired with one other: of its buckets' leaders, the one it shares most buckets with."""
+    pairs = shared.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("n"))
     best = pairs.groupBy("node").agg(F.max(F.struct("n", "leader")).alias("best"))
     return best.select("best.leader", F.col("node").alias("member"))
 
 
-def _blocks(nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _blocks(shared: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that still hold several components, dealt to pairs of blocks ``(bucket, i, j)``.
 
     Members of a bucket's largest component need no comparison among themselves.  They have
@@ -199,7 +205,7 @@ def _blocks(nodes: DataFrame, components: DataFrame) -> DataFrame:
     apart, each member is sent once or a few times, however large the bucket is.
     """
     entries = (
-        nodes.select("node", "n_shingles", F.col("node.doc_id").alias("id"), F.posexplode("buckets").alias("band", "bucket"))
+        shared.select("node", "n_shingles", F.col("node.doc_id").alias("id"), "band", "bucket")
         .join(components, "id", "left")
         .select("band", "bucket", "node", "n_shingles", F.coalesce("component", "id").alias("component"))
     )
@@ -255,14 +261,16 @@ def _likely_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.nda
     return i[order], j[order]
 
 
-def _across(docs: DataFrame, nodes: DataFrame, components: DataFrame, width: int, threshold: float) -> DataFrame:
+def _across(
+    docs: DataFrame, nodes: DataFrame, shared: DataFrame, components: DataFrame, width: int, threshold: float
+) -> DataFrame:
     """The links ``(a, b)`` that join documents which earlier links left in different components.
 
     Blocks of a bucket are first compared on registers.  Texts then follow only for members
     with a probable partner, once for each pair of blocks.  A task confirms pairs on full
     shingle sets until its members' components are joined, and returns just the links that did it.
     """
-    dealt = _blocks(nodes, components).join(nodes.select("node", "n_shingles", "registers"), "node")
+    dealt = _blocks(shared, components).join(nodes.select("node", "n_shingles", "registers"), "node")
     schema = dealt.schema
 
     def involved(table: pa.Table) -> pa.Table:
