@@ -1,9 +1,9 @@
 """Fast chain-wide overviews: distinct wallets, price quantiles, heavy wallets.
 
-Quantiles use Spark's ``percentile_approx``, whose sketches merge across
-tasks, so a hot collection-day is never gathered into one place.  Distinct
-counts and heavy-wallet counts are exact: at these grains a two-step
-aggregation is cheaper than fixed-size sketches and has no error at all.
+Quantiles, holder counts and heavy wallets come from sketches that merge across tasks, so a
+hot collection is never gathered into one place, and no wallet is shuffled.  Sketches of
+single days can be stored and combined to any period.  Hourly counts are exact: with so many
+small groups, a two-step aggregation is cheaper than sketches.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ from chainbook.sources.ledger import Ledger
 # Quantile sketch accuracy: rank error at most 1/10000 of the group's size.
 QUANTILE_ACCURACY = 10_000
 
+# Distinct counts of 2^14 registers are off by less than 1 % as a rule, and by 5 % practically never.
+SKETCH_SIZE = 14
+
+# Wallets tracked at once, and how far that can overstate a count, as a share of all appearances.
+TRACKED_WALLETS = 98_000
+OVERCOUNT = 3.5 / 2**17
+
 # Share of all events from which a wallet counts as heavy.
 HEAVY_SHARE = 0.001
 
@@ -65,13 +72,45 @@ def approx_distinct_wallets_hourly(spark: SparkSession, data_dir: str) -> DataFr
     return build_approx_distinct_wallets_hourly(load(spark, data_dir))
 
 
-def build_approx_holder_counts(ledger: Ledger) -> DataFrame:
-    """Per collection: events, distinct recipients and distinct addresses."""
-    return _wallet_counts(_parties(ledger), ["contract"]).select(
-        hex_text("contract").alias("contract"), "events", "recipients", F.col("wallets").alias("addresses")
+def wallet_sketches(events: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``: the number of events, and sketches of their recipients and of their senders."""
+    return events.groupBy(*keys).agg(
+        F.count("*").alias("events"),
+        F.hll_sketch_agg("recipient", F.lit(SKETCH_SIZE)).alias("recipients"),
+        F.hll_sketch_agg("sender", F.lit(SKETCH_SIZE)).alias("senders"),
+    )
+
+
+def daily_wallet_sketches(ledger: Ledger) -> DataFrame:
+    """The sketches of every collection and day: a small table to store, from which any period's counts follow."""
+    events = ledger.nft_events(columns=["block_time", "contract", "sender", "recipient"])
+    return wallet_sketches(events.withColumn("day", day_of("block_time")), "contract", "day")
+
+
+def combined_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Sketches of several days or collections as one for each of ``keys``."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("events").alias("events"),
+        F.hll_union_agg("recipients").alias("recipients"),
+        F.hll_union_agg("senders").alias("senders"),
     )
 
 
+def holder_counts(sketches: DataFrame) -> DataFrame:
+    """Per collection: events, and estimates of distinct recipients and of all wallets."""
+    return sketches.select(
+        hex_text("contract").alias("contract"),
+        "events",
+        F.hll_sketch_estimate("recipients").alias("recipients"),
+        F.hll_sketch_estimate(F.hll_union("recipients", "senders")).alias("addresses"),
+    )
+
+
+def build_approx_holder_counts(ledger: Ledger) -> DataFrame:
+    """Per collection: events, and estimates of distinct recipients and addresses over all history."""
+    return holder_counts(wallet_sketches(ledger.nft_events(columns=["contract", "sender", "recipient"]), "contract"))
+
+
 def approx_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_approx_holder_counts(load(spark, data_dir))
 
@@ -108,26 +147,21 @@ def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def build_approx_heavy_wallets(ledger: Ledger, share: float = HEAVY_SHARE) -> DataFrame:
     """Wallets taking part in at least ``share`` of all item events, with their counts.
 
-    The counts are exact: a per-wallet count is a partial aggregate whose
-    map-side combine absorbs the hottest wallets, so exactness costs one
-    shuffle of (wallet, count) pairs.
+    One pass keeps the most frequent wallets in a summary of fixed size.  It never understates a
+    count and overstates it by a known bound, which is taken off.  With few
+    wallets the counts are exact.
     """
     events = ledger.nft_events(columns=["sender", "recipient"])
-    total = events.agg(F.count(F.lit(1)).alias("n"))
-    per_wallet = (
-        events.select(F.array_distinct(F.array("sender", "recipient")).alias("w"))
-        .select(F.explode("w").alias("wallet"))
-        .groupBy("wallet")
-        .agg(F.count(F.lit(1)).alias("events"))
+    # A self-transfer is one event of its wallet.  Two wallets of an event can be heavy.
+    parties = events.select(F.posexplode(F.array_distinct(F.array(F.hex("sender"), F.hex("recipient")))).alias("at", "wallet"))
+    summary = parties.agg(
+        F.count_if(F.col("at") == 0).alias("n"),
+        F.floor(F.count("*") * OVERCOUNT).alias("overcount"),
+        F.expr(f"approx_top_k(wallet, {round(2 / share) + 1}, {TRACKED_WALLETS})").alias("top"),
     )
-    return (
-        per_wallet.crossJoin(F.broadcast(total))
-        .where(F.col("events") >= F.lit(share) * F.col("n"))
-        .select(
-            hex_text("wallet").alias("wallet"),
-            "events",
-            (F.col("events") / F.col("n")).alias("share"),
-        )
+    found = summary.select("n", "overcount", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("n"))
+    return found.withColumn("events", F.col("count") - F.col("overcount")).select(
+        F.concat(F.lit("0x"), F.lower("item")).alias("wallet"), "events", (F.col("events") / F.col("n")).alias("share")
     )
 
 

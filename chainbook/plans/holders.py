@@ -7,13 +7,13 @@ burn address is a holder like any other, and zero or negative balances stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainbook.functions.addresses import hex_text
 from chainbook.functions.amounts import INT38, percent_text, rounded_ratio
 from chainbook.operators.flows import holder_balances
-from chainbook.operators.ranking import rank_rows
+from chainbook.operators.ranking import running_totals
 from chainbook.plans.common import as_table, dec0, load, one_row
 from chainbook.sources.ledger import Ledger
 
@@ -84,33 +84,19 @@ def holder_distribution_excluding_system(spark: SparkSession, data_dir: str) ->
 
 def build_rank_all_holders(ledger: Ledger) -> DataFrame:
     """Every primary holder ranked 1..n by balance (ties by wallet) with the
-    cumulative balance down to its rank."""
-    ranked = rank_rows(primary_balances(ledger), [F.desc("balance"), F.asc("wallet")])
-    cumulative = cumulative_by_rank(ranked, "balance", "rank", "cum_balance")
-    return cumulative.select(
-        hex_text("wallet").alias("wallet"), "balance", "rank", dec0("cum_balance").alias("cum_balance")
-    ).orderBy("rank")
+    cumulative balance down to its rank.
 
-
-def cumulative_by_rank(ranked: DataFrame, value: str, rank: str, out: str, blocks: int = 4096) -> DataFrame:
-    """Running sum of ``value`` in ``rank`` order without a one-partition window.
-
-    Ranks are cut into blocks of ``blocks`` consecutive ranks; the per-block
-    totals (a table of n / ``blocks`` rows) give each block its offset, and a
-    window partitioned by block finishes the sum.
+    Rank and cumulative balance are two running sums over one order, so the
+    holders are sorted once, in slices.
     """
-    block = F.floor((F.col(rank) - 1) / F.lit(blocks)).cast("long")
-    with_block = ranked.withColumn("_block", block)
-    block_sums = with_block.groupBy("_block").agg(F.sum(value).alias("_block_sum"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_sums.withColumn("_before", F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0))).drop(
-        "_block_sum"
-    )
-    inside = Window.partitionBy("_block").orderBy(rank).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        with_block.join(offsets, "_block")
-        .withColumn(out, F.col("_before") + F.sum(value).over(inside))
-        .drop("_block", "_before")
+    one = F.lit(1).cast("long")
+    holders = primary_balances(ledger).select("wallet", "balance", one.alias("holder"), F.lit(0).alias("all"))
+    ranked = running_totals(holders, ["holder", "balance"], [F.desc("balance"), F.asc("wallet")], ["all"])
+    return ranked.select(
+        hex_text("wallet").alias("wallet"),
+        "balance",
+        F.col("running_holder").alias("rank"),
+        dec0("running_balance").alias("cum_balance"),
     )
 
 

@@ -31,17 +31,20 @@ LEG_COLUMNS = [f.name for f in TOKEN_SCHEMA.fields if f.name not in ("raw_amount
 ]
 
 
+def one_per_event(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(EVENT_KEY).withColumn("block_date", day_of("block_time"))
+
+
 def clean_nft_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(ledger rows, quarantined rows)`` of a raw NFT batch, one row per event.
 
     Events without a quantity are quarantined; zero quantities, self-transfers
-    and late rows are valid.
+    and late rows are valid.  Repeated deliveries are exact copies, so rows are told apart
+    first, and each event is deduplicated in one of the two tables only.
     """
-    events = raw.dropDuplicates(EVENT_KEY).withColumn("block_date", day_of("block_time"))
-    good = events.where(F.col("quantity").isNotNull()).select(*NFT_COLUMNS, "block_date")
-    bad = events.where(F.col("quantity").isNull()).select(
-        *NFT_COLUMNS, "block_date", F.lit("missing quantity").alias("reason")
-    )
+    missing = F.col("quantity").isNull()
+    good = one_per_event(raw.where(~missing)).select(*NFT_COLUMNS, "block_date")
+    bad = one_per_event(raw.where(missing)).select(*NFT_COLUMNS, "block_date", F.lit("missing quantity").alias("reason"))
     return good, bad
 
 
@@ -52,18 +55,17 @@ def clean_token_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     than 38 digits or not all digits are quarantined with the reason instead
     of being wrapped or rounded.
     """
-    events = raw.dropDuplicates(EVENT_KEY).withColumn("block_date", day_of("block_time"))
     raw_amount = F.col("raw_amount")
     valid = F.coalesce(raw_amount.rlike(VALID_RAW_AMOUNT), F.lit(False))
     reason = (
         F.when(raw_amount.isNull(), F.lit("missing amount"))
-        .when(raw_amount.rlike(r"^[0-9]+$"), F.lit("amount over 38 digits"))
+        .when(raw_amount.rlike(r"^[0-9]+\z"), F.lit("amount over 38 digits"))
         .otherwise(F.lit("malformed amount"))
     )
-    good = events.where(valid).withColumn("amount_raw", raw_amount_decimal(raw_amount)).select(
+    good = one_per_event(raw.where(valid)).withColumn("amount_raw", raw_amount_decimal(raw_amount)).select(
         *LEG_COLUMNS, "block_date"
     )
-    bad = events.where(~valid).withColumn("reason", reason)
+    bad = one_per_event(raw.where(~valid)).withColumn("reason", reason)
     return good, bad
 
 
