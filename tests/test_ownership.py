@@ -96,12 +96,12 @@ def test_claimers_are_linked_by_unpaid_transfers_only(spark):
     rows = [
         *[(k, 0, "09:00", PRIMARY, w, ZERO, w, k) for k, w in enumerate((A, B, C, D), 1)],
         # A and B are linked through a wallet that never minted; C pays, and D goes through a known address.
-        (11, 0, "10:00", PRIMARY, A, A, middle, 1),
-        (12, 0, "10:00", PRIMARY, B, B, middle, 1),
-        (13, 0, "10:00", PRIMARY, C, C, A, 1),
-        (14, 0, "10:00", PRIMARY, D, D, known, 1),
-        (15, 0, "10:00", PRIMARY, D, known, A, 1),
-        (16, 0, "10:00", PRIMARY, D, D, A, 0),
+        (11, 0, "14:00", PRIMARY, A, A, middle, 1),
+        (12, 0, "14:00", PRIMARY, B, B, middle, 1),
+        (13, 0, "14:00", PRIMARY, C, C, A, 1),
+        (14, 0, "14:00", PRIMARY, D, D, known, 1),
+        (15, 0, "14:00", PRIMARY, D, known, A, 1),
+        (16, 0, "14:00", PRIMARY, D, D, A, 0),
     ]
     found = with_registry(spark, ledger(spark, rows, [(13, 1, USD, A, C, "1")]), [ZERO, known])
     report = {r.wallet: tuple(r)[1:] for r in communities.build_linked_claim_wallets(found).collect()}
