@@ -13,7 +13,7 @@ from chainbook.functions.timeparts import day_of, hour_of, utc_literal
 from chainbook.operators.flows import holder_balances, wallet_flows
 from chainbook.operators.ranking import top_k_per_group
 from chainbook.operators.trades import legs_per_transaction, pair_totals
-from chainbook.plans.common import dec0, load, one_row, qty0
+from chainbook.plans.common import as_table, dec0, load, one_row, qty0
 from chainbook.sources.ledger import Ledger
 from chainbook.sources.registry import addresses_with_role
 
@@ -35,7 +35,8 @@ def build_balances_all_collections(ledger: Ledger) -> DataFrame:
 
 
 def balances_all_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_balances_all_collections(load(spark, data_dir))
+    """The table of balances, written for other jobs to read."""
+    return as_table(build_balances_all_collections(load(spark, data_dir)), "balances_all_collections")
 
 
 def build_collection_holder_counts(ledger: Ledger) -> DataFrame:

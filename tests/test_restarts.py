@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql.utils import StreamingQueryException
 
-from chainbook.plans import chainwide, donations, supply
+from chainbook.plans import chainwide, donations, supply, trading
 from chainbook.streaming import jobs
 
 JOBS = {
@@ -15,6 +15,8 @@ JOBS = {
     "stream_donation_totals": (donations.donor_history, "put_deltas", ["wallet"]),
     "stream_hourly_collection_activity": (chainwide.hourly_collection_activity, "overwrite_partitions", None),
     "stream_supply_timeline": (supply.supply_timeline, "overwrite_partitions", None),
+    # Pairs are written first, then the items and last the payment legs.
+    "stream_trade_matching": (trading.matched_trades, "write_by_date", None),
 }
 
 
@@ -25,11 +27,11 @@ def test_a_stopped_batch_is_neither_lost_nor_counted_twice(spark, data_root, mon
     monkeypatch.setattr(jobs, "new_run_dir", lambda *_: str(tmp_path))
     written = getattr(jobs, write)
 
-    def stop(*args):
-        written(*args)
+    def stop(*args, **options):
+        written(*args, **options)
         raise RuntimeError("stopped after the write")
 
-    for broken in (lambda *_: 1 / 0, stop):
+    for broken in (lambda *_, **__: 1 / 0, stop):
         monkeypatch.setattr(jobs, write, broken)
         with pytest.raises(StreamingQueryException):
             getattr(jobs, name)(spark, folder)
