@@ -36,16 +36,17 @@ from chainbook.streaming.tables import keyed_table, merge_batch, overwrite_parti
 
 NFT_FEED = "nft_transfers*.parquet"
 TOKEN_FEED = "token_transfers*.parquet"
+# Files taken in one batch.  Each batch looks up the events stored before, so many small ones would read them again and again.
+BATCH_BYTES = 256 << 20
 
 
-def read_feed(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The feed files in ``folder`` matching ``pattern`` as a stream, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-    )
+def read_feed(spark: SparkSession, folder: str, pattern: str, schema) -> DataFrame:
+    """The feed in ``folder`` as a stream, oldest files first.
+
+    What matches ``pattern`` may be single files or tables, that is, folders of files.
+    """
+    # The braces make any name a pattern; Spark would take a plain path for a folder.
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{folder}/{{{pattern}}}")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
