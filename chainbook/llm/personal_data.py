@@ -32,8 +32,6 @@ EXACT = ("email", "ip", "card", "phone")
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|key)\W{1,6}$"
 
-# Labelled candidates of each class that the trees are fitted on at most, chosen by a hash.
-TRAINING_ROWS = 10000
 # The threshold is the lowest at which this share of the held-out candidates above it is personal data.
 PRECISION = 0.99
 CONTEXT = 16
@@ -133,31 +131,38 @@ class SpanModel:
 
     def probability(self, found: DataFrame) -> DataFrame:
         """``found`` with the column ``chance``."""
-        scored = self.trees.transform(_with_features(found))
+        scored = self.trees.transform(_assembled(_with_features(found)))
         return scored.withColumn("chance", vector_to_array("probability")[1]).select(*found.columns, "chance")
 
 
 def _with_features(found: DataFrame) -> DataFrame:
-    columns = {f"feature_{name}": value.cast("double") for name, value in features().items()}
-    rows = found.withColumns(columns)
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
-
-
-def fitted_spans(found: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> SpanModel | None:
-    """A model of the clear candidates in ``found``, or None if they don't hold both classes."""
-    clear = seeds(found.where(~F.col("kind").isin(*EXACT))).where("label is not null").select("value", "before", "label")
-    clear = clear.withColumn("draw", F.xxhash64("value", "before"))
-    parts = [clear.where(F.col("label") == k).orderBy("draw", "value", "before").limit(training_rows) for k in (0, 1)]
-    sample = settled(parts[0].union(parts[1]).coalesce(1), "clear")
-    held_out = F.pmod("draw", F.lit(5)) == 0
-    fit_on = sample.where(~held_out)
+    return found.withColumns({f"feature_{name}": value.cast("double") for name, value in features().items()})
+
+
+def _assembled(rows: DataFrame) -> DataFrame:
+    columns = [f"feature_{name}" for name in features()]
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
+
+
+def fitted_spans(found: DataFrame, precision: float = PRECISION) -> SpanModel | None:
+    """A model of all clear candidates in ``found``, or None if they don't hold both classes.
+
+    One in five, chosen by a hash, is held out to calibrate the threshold; the trees are fitted on the others.
+    """
+    clear = seeds(found.where(~F.col("kind").isin(*EXACT))).where("label is not null")
+    clear = _with_features(clear.withColumn("held_out", F.pmod(F.xxhash64("value", "before"), F.lit(5)) == 0))
+    # Candidates with equal features are one row that weighs as much as all of them.
+    alike = ["held_out", "label", *(c for c in clear.columns if c.startswith("feature_"))]
+    groups = clear.groupBy(*alike).agg(F.count("*").cast("double").alias("weight")).orderBy(*alike)
+    groups = _assembled(settled(groups, "clear"))
+    fit_on = groups.where(~F.col("held_out"))
     if fit_on.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(_with_features(fit_on))
-    model = SpanModel(trees, 0.5)
+    model = SpanModel(GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="weight").fit(fit_on), 0.5)
     # At most a hundred probabilities are told apart.
-    steps = model.probability(sample.where(held_out)).groupBy(F.floor(F.col("chance") * 100).alias("step"))
-    counts = sorted(steps.agg(F.sum("label"), F.count("*")).collect(), reverse=True)
+    held_out = model.trees.transform(groups.where("held_out"))
+    steps = held_out.groupBy(F.floor(vector_to_array("probability")[1] * 100).alias("step"))
+    counts = sorted(steps.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).collect(), reverse=True)
     right = total = 0
     for step, hits, n in counts:
         right, total = right + hits, total + n

@@ -18,7 +18,7 @@ from chainbook.llm.line_dedup import without_repeated_lines
 from chainbook.llm.near_dedup import near_duplicates
 from chainbook.llm.packing import WordEncoder, packed, plan
 from chainbook.llm.passages import repeated_windows, without_repeated_passages
-from chainbook.llm.personal_data import candidates, personal_data
+from chainbook.llm.personal_data import candidates, fitted_spans, personal_data
 from chainbook.llm.quality import good_documents, quality_scores
 from chainbook.llm.warc import read_archives, written_archives
 
@@ -221,6 +221,21 @@ def test_secrets_of_letters_are_candidates(spark):
     assert [(r.doc_id, r.kind, r.value) for r in candidates(docs).collect()] == [(1, "secret", "abcdefghijklmnopqrst")]
 
 
+def test_the_model_learns_from_all_clear_candidates(spark):
+    # Made-up secrets.  Quoted ones with digits are many; assigned ones of letters alone are few and have the largest hashes.
+    code, letters = F.sha1(F.col("id").cast("string")), F.translate(F.sha1(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    few = F.col("id") % 20 == 0
+    rows = spark.range(60_000).select(
+        F.lit("secret").alias("kind"),
+        F.when(few | (F.col("id") % 2 == 0), letters).otherwise(code).alias("value"),
+        F.when(few, "password: ").when(F.col("id") % 2 == 0, "see  ").otherwise('key "').alias("before"),
+    )
+    rows = rows.where((F.col("before") == "see  ") | ((F.col("before") == "password: ") == (F.xxhash64("value", "before") > 0)))
+    chances = fitted_spans(rows).probability(rows).groupBy("before").agg(F.min("chance"), F.max("chance")).collect()
+    found = {before: (low, high) for before, low, high in chances}
+    assert found["password: "][0] > 0.5 and found['key "'][0] > 0.5 and found["see  "][1] < 0.5
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     html = ["<p>é</p>", None, "<p>é</p>", "", "x" * 3000, "WARC/1.1\r\n\r\n"]
     pages = spark.createDataFrame([(k, f"http://a/{k}\r\nX: y", h) for k, h in enumerate(html)], "page_id long, url string, html string")
