@@ -178,6 +178,16 @@ def test_known_words_get_the_ids_of_whole_texts(monkeypatch):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts[3:]))] == expected[3:]
 
 
+def test_words_are_encoded_once_for_all_capitals_and_stops(monkeypatch):
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Été, été ÉTÉ. ete", "Straße... ÿ, Œuvre. İ. ,.", "e\u0301te\u0301. it's. <|endoftext|>. a×b, x.,y 4."]
+    expected = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    stems, ids = [], encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda words, plain: (stems.extend(words.to_pylist() if plain else []), ids(words, plain))[1])
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == expected
+    assert sorted(stems) == ["ete", "straße", "été", "ÿ"]
+
+
 def test_packing_places_every_piece_once_without_gaps(spark):
     random = np.random.default_rng(3)
     rows = [(k, int(n)) for k, n in enumerate(random.integers(1, 51, 400))]
