@@ -12,6 +12,8 @@ neighbouring lines picks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ LINES_PER_CHUNK = 3
 WORDS_PER_CUT = 12
 # Words in a route; windows without a cut ahead of their last words are routed by all their words.
 ROUTE_WORDS = 8
+# Bytes that stand for one word when runs of words are digested.
+CODE_BYTES = 16
 
 _OWN = ["doc_id", "text_key"]
 _SPACE = " \t\n\x0b\f\r"
@@ -39,8 +43,20 @@ def _hashes(pieces: Column) -> Column:
     return F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece, F.lit(_SPACE))))
 
 
-def _digest(first: Column, size: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.slice("hashes", first + 1, size))
+def _codes(hashes: Column) -> Column:
+    """All ``hashes`` in one binary value, so that any run of words is a plain piece of it."""
+    # With this bit set, every hash has as many digits.
+    digits = F.transform(hashes, lambda x: F.hex(x.bitwiseOR(F.lit(1 << 60))))
+    return F.array_join(digits, "").cast("binary")
+
+
+def _digest(codes: Column, first: Column, size: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.substring(codes, first * CODE_BYTES + 1, size * CODE_BYTES))
+
+
+def _with_codes(spans: Column, digested: Callable[[Column, Column], Column]) -> Column:
+    """``digested(codes, span)`` for all ``spans``; a binary column is copied whenever it is read, so it is read once."""
+    return F.flatten(F.transform(F.array("codes"), lambda codes: F.transform(spans, lambda s: digested(codes, s))))
 
 
 def _span(first: Column, end: Column, at: Column, size: Column) -> Column:
@@ -72,7 +88,8 @@ def _contexts(texts: DataFrame, words: int, lines_per_chunk: int) -> DataFrame:
     cuts = F.array_compact(F.transform("hashes", lambda x, i: F.when(x % WORDS_PER_CUT == 0, i)))
     lines = F.filter(_pairs(F.concat(F.array(F.lit(0)), "ends"), F.concat("ends", F.array("n"))), lambda x: x["low"] < x["high"])
     rows = rows.withColumns({"cuts": cuts, "lines": lines})
-    rows = rows.withColumn("line_hashes", F.transform("lines", lambda x: _digest(x["low"], x["high"] - x["low"], 0)))
+    line_hash = F.transform("lines", lambda x: F.xxhash64(F.lit(0), F.slice("hashes", x["low"] + 1, x["high"] - x["low"])))
+    rows = rows.withColumns({"line_hashes": line_hash, "codes": _codes(F.col("hashes"))})
     # The last line has no successor; it ends a chunk in any case.
     bounds = F.transform(
         "line_hashes",
@@ -87,13 +104,13 @@ def _contexts(texts: DataFrame, words: int, lines_per_chunk: int) -> DataFrame:
     several = F.filter(_pairs(F.concat(F.array(F.lit(0)), "bounds"), F.col("bounds")), lambda x: x["high"] - x["low"] > 1)
     gaps = _pairs(F.concat(F.array(F.lit(-1)), "cuts"), F.concat("cuts", F.array(F.col("n") + words)))
     spans = F.concat(F.flatten(F.transform(gaps, windows)), F.transform(several, chunk))
-    found = F.transform(
+    found = _with_codes(
         spans,
-        lambda s: F.struct(
+        lambda codes, s: F.struct(
             s["first"].alias("first"),
             s["end"].alias("end"),
-            _digest(s["at"], s["size"], 1).alias("route"),
-            _digest(s["first"], s["end"] - s["first"], 2).alias("context"),
+            _digest(codes, s["at"], s["size"], 1).alias("route"),
+            _digest(codes, s["first"], s["end"] - s["first"], 2).alias("context"),
         ),
     )
     return rows.select(*_OWN, F.inline(found))
@@ -124,15 +141,15 @@ def repeated_spans(texts: DataFrame, words: int = PASSAGE_WORDS, lines_per_chunk
     unclear = unclear.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("first", "end")).alias("contexts")
     )
-    rows = texts.join(unclear, _same_text()).select(*_OWN, _hashes(pieces(F.col("text"))).alias("hashes"), "contexts")
+    rows = texts.join(unclear, _same_text()).select(*_OWN, _codes(_hashes(pieces(F.col("text")))).alias("codes"), "contexts")
     starts = F.flatten(F.transform("contexts", lambda c: F.sequence(c["first"], c["end"] - words)))
-    windows = F.transform(
+    windows = _with_codes(
         starts,
-        lambda s: F.struct(
+        lambda codes, s: F.struct(
             s.alias("first"),
             (s + words).alias("end"),
-            _digest(s, F.lit(words), 1).alias("one"),
-            _digest(s, F.lit(words), 2).alias("two"),
+            _digest(codes, s, F.lit(words), 1).alias("one"),
+            _digest(codes, s, F.lit(words), 2).alias("two"),
         ),
     )
     windows = rows.select(*_OWN, F.inline(windows)).withColumn("repeated", _seen_before(words, "one", "two"))
