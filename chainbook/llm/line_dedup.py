@@ -6,6 +6,9 @@ route, so equal windows have equal routes whatever surrounds them.  Contexts tha
 before are repeated whole.  Only those that share no more than their route with others,
 at the edges of repeated passages, are compared window by window.
 
+Digests only propose what is repeated.  Each proposed passage is compared with the words of
+its first occurrence before it goes.
+
 Shorter passages of several lines are found by chunks, whose boundaries a hash over
 neighbouring lines picks.
 """
@@ -36,7 +39,7 @@ _SPACE = " \t\n\x0b\f\r"
 
 def pieces(text: Column) -> Column:
     """The words of ``text``, each with the white space after it."""
-    return F.split(text, r"(?<=\s)(?=\S)", -1)
+    return F.regexp_extract_all(text, F.lit(r"^\s+|\S++\s*+"), F.lit(0))
 
 
 def _hashes(pieces: Column) -> Column:
@@ -116,12 +119,13 @@ def _contexts(texts: DataFrame, words: int, lines_per_chunk: int) -> DataFrame:
     return rows.select(*_OWN, F.inline(found))
 
 
-def _seen_before(words: int, *key: str) -> Column:
-    """Whether a span with this ``key`` stands in an earlier text, or ahead in the same one with no window in both."""
+def _earliest(words: int, *key: str) -> Column:
+    """Where the first span with this ``key`` is, if in an earlier text, or ahead in the same one with no window in both."""
     order = [F.col("doc_id").asc_nulls_last(), "text_key", "first"]
     earliest = F.first(F.struct(*_OWN, "first", "end")).over(Window.partitionBy(*key).orderBy(*order))
     same = F.col("doc_id").eqNullSafe(earliest["doc_id"]) & (F.col("text_key") == earliest["text_key"])
-    return ~same | (F.col("first") >= F.least(earliest["end"], earliest["first"] + words))
+    repeated = ~same | (F.col("first") >= F.least(earliest["end"], earliest["first"] + words))
+    return F.when(repeated, F.struct(*(earliest[name].alias(name) for name in (*_OWN, "first"))))
 
 
 def _same_text() -> Column:
@@ -129,15 +133,15 @@ def _same_text() -> Column:
 
 
 def repeated_spans(texts: DataFrame, words: int = PASSAGE_WORDS, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``(doc_id, text_key, first, end)``: words in passages that occurred before; the spans may overlap."""
+    """``(doc_id, text_key, first, end, source)``: words whose digests occurred before, and where; the spans may overlap."""
     route = Window.partitionBy("route")
     found = _contexts(texts, words, lines_per_chunk).withColumns(
         {"n": F.count("*").over(route), "least": F.min("context").over(route), "most": F.max("context").over(route)}
     )
-    found = found.where("n > 1").withColumn("repeated", _seen_before(words, "route", "context"))
-    found = settled(found.where("repeated or least < most").select(*_OWN, "first", "end", "repeated"), "contexts")
+    found = found.where("n > 1").withColumn("source", _earliest(words, "route", "context"))
+    found = settled(found.where("source is not null or least < most").select(*_OWN, "first", "end", "source"), "contexts")
 
-    unclear = found.where(~F.col("repeated") & (F.col("end") - F.col("first") >= words))
+    unclear = found.where(F.col("source").isNull() & (F.col("end") - F.col("first") >= words))
     unclear = unclear.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("first", "end")).alias("contexts")
     )
@@ -152,8 +156,72 @@ def repeated_spans(texts: DataFrame, words: int = PASSAGE_WORDS, lines_per_chunk
             _digest(codes, s, F.lit(words), 2).alias("two"),
         ),
     )
-    windows = rows.select(*_OWN, F.inline(windows)).withColumn("repeated", _seen_before(words, "one", "two"))
-    return found.union(windows.select(found.columns)).where("repeated").drop("repeated")
+    windows = rows.select(*_OWN, F.inline(windows)).withColumn("source", _earliest(words, "one", "two"))
+    return found.union(windows.select(found.columns)).where("source is not null")
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, start, first, end, source)``: ``spans`` joined where they go on alike in both texts.
+
+    The words from ``start`` on are in no run ahead.
+    """
+    own = Window.partitionBy(*_OWN).orderBy("first", F.desc("end"))
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.coalesce(F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifted = F.struct("source.doc_id", "source.text_key", (F.col("first") - F.col("source.first")).alias("shift"))
+    spans = spans.select(*_OWN, F.greatest("first", reached).alias("start"), "first", "end", shifted.alias("source")).where("start < end")
+    goes_on = (F.lag("end").over(own) >= F.col("first")) & (F.lag("source").over(own) == F.col("source"))
+    spans = spans.withColumn("new", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("first")))
+    runs = spans.withColumn("run", F.max("new").over(so_far)).groupBy(*_OWN, "run", "source").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    first, end = F.col("run") - F.col("source.shift"), F.col("end") - F.col("source.shift")
+    source = F.struct("source.doc_id", "source.text_key", first.alias("first"), end.alias("end"))
+    return runs.select(*_OWN, "start", F.col("run").alias("first"), "end", source.alias("source"))
+
+
+def _with_passages(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, key, runs)``: the ``runs`` of each text, with the ``passage`` that stands at their source."""
+    wanted = runs.groupBy(F.col("source.doc_id").alias("id"), F.col("source.text_key").alias("key")).agg(F.collect_set("source").alias("sources"))
+
+    def passages(pieces: Column) -> Column:
+        return F.transform("sources", lambda s: F.struct(s.alias("source"), _text(pieces, s["first"], s["end"]).alias("passage")))
+
+    # A text is split once for all its passages.
+    sources = texts.join(wanted, _same_text()).select(F.inline(F.flatten(F.transform(F.array(pieces(F.col("text"))), passages))))
+    # A repeated row brings its passages twice; the set drops them again.
+    found = runs.join(sources, "source")
+    return found.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "first", "end", "passage"))).alias("runs")
+    )
+
+
+def _text(pieces: Column, first: Column, end: Column) -> Column:
+    """The ``pieces`` from ``first`` to ``end``, without the white space after them."""
+    return F.rtrim(F.array_join(F.slice(pieces, first + 1, end - first), ""), F.lit(_SPACE))
+
+
+def _confirmed(run: Column, words: int) -> Column:
+    """The spans of ``run`` whose words are those of its ``passage``: all of it, unless different words share a digest."""
+    size = run["end"] - run["first"]
+
+    def between(others: Column) -> Column:
+        gaps = _pairs(F.concat(F.array(F.lit(-1)), others), F.concat(others, F.array(size)))
+        gaps = F.filter(gaps, lambda x: x["high"] - x["low"] > F.least(size, F.lit(words)))
+        spans = F.transform(
+            gaps,
+            lambda x: F.struct(
+                F.greatest(run["start"], run["first"] + x["low"] + 1).alias("first"), (run["first"] + x["high"]).alias("end")
+            ),
+        )
+        return F.filter(spans, lambda s: s["first"] < s["end"])
+
+    own = F.slice("pieces", run["first"] + 1, size)
+    differ = F.zip_with(own, pieces(run["passage"]), lambda a, b: ~F.rtrim(a, F.lit(_SPACE)).eqNullSafe(F.rtrim(b, F.lit(_SPACE))))
+    others = F.array_compact(F.transform(differ, lambda x, i: F.when(x, i)))
+    whole = F.array(F.struct(run["start"].alias("first"), run["end"].alias("end")))
+    equal = _text(F.col("pieces"), run["first"], run["end"]) == run["passage"]
+    return F.when(equal, whole).otherwise(F.flatten(F.transform(F.array(others), between)))
 
 
 def _to_sentence_ends(kept: Column, reach: int) -> Column:
@@ -195,8 +263,9 @@ def without_repeated_lines(docs: DataFrame, words: int = PASSAGE_WORDS, lines_pe
     """``docs`` with every repeated passage removed but for its first occurrence.
 
     A passage is any run of at least ``words`` words, wherever its lines break, or a
-    shorter chunk of two or more written lines.  Passages are equal if their words are,
-    by 128-bit digests; the white space between the words may differ.  All words of a
+    shorter chunk of two or more written lines.  Passages are equal if their words are;
+    the white space between the words may differ.  Digests find the first occurrence, and
+    words that differ from it stay even if their digests are equal.  All words of a
     repeated passage go, but for up to ``words // 16`` at either end that belong to a
     sentence or line which differs.
 
@@ -206,20 +275,17 @@ def without_repeated_lines(docs: DataFrame, words: int = PASSAGE_WORDS, lines_pe
     they are.  Exactly repeated rows count as one document, and rows without a
     ``doc_id`` come last.
     """
-    # Both joins with the texts read the same columns, so they can share one exchange.
+    # All joins with the texts read the same columns, so they can share one exchange.
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"), "text")
-    spans = repeated_spans(rows.drop("row"), words, lines_per_chunk)
-    # What lies between a span and the furthest end of those before it is kept.
-    before = Window.partitionBy(*_OWN).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("start", F.coalesce(F.max("end").over(before), F.lit(0)))
-    kept = F.when(F.col("start") < F.col("first"), F.struct(F.col("start").alias("first"), F.col("first").alias("end")))
-    spans = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.sort_array(F.collect_list(kept)).alias("kept"), F.max("end").alias("rest")
-    )
-    joined = rows.join(spans, _same_text(), "left").withColumn("pieces", F.when(F.col("rest").isNotNull(), pieces(F.col("text"))))
-    rest = F.when(F.col("rest") < F.size("pieces"), F.array(F.struct(F.col("rest").alias("first"), F.size("pieces").alias("end"))))
-    joined = joined.withColumn("kept", F.concat("kept", F.coalesce(rest, F.array())))
+    texts = rows.drop("row")
+    runs = settled(_runs(repeated_spans(texts, words, lines_per_chunk)), "runs")
+    runs = _with_passages(runs, texts)
+    joined = rows.join(runs, _same_text(), "left").withColumn("pieces", F.when(F.col("runs").isNotNull(), pieces(F.col("text"))))
+    joined = joined.withColumn("removed", F.flatten(F.transform("runs", lambda run: _confirmed(run, words))))
+    # What lies between the removed spans is kept.
+    starts, ends = F.concat(F.array(F.lit(0)), "removed.end"), F.concat("removed.first", F.array(F.size("pieces")))
+    joined = joined.withColumn("kept", F.filter(F.arrays_zip(starts.alias("first"), ends.alias("end")), lambda s: s["first"] < s["end"]))
     joined = joined.withColumn("kept", _to_sentence_ends(F.col("kept"), words // 16))
-    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(_joined(F.col("kept")))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(_joined(F.col("kept")))
     changed = {"doc_id": F.col("doc_id"), "text": text}
     return joined.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))

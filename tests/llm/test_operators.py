@@ -153,6 +153,19 @@ def test_repeated_words_equal_brute_force(spark):
     assert {r.doc_id: r.text.split() for r in without_repeated_lines(rows, words=n).collect()} == expected
 
 
+def test_different_words_with_equal_hashes_stay(spark):
+    # Two made-up words that Spark's xxhash64 does not tell apart.
+    fill = "k" * 24
+    one, other = f"abcdefgh{fill}Aa0afav0{fill}", f"rHqKpQXY{fill}g8kl0I0m{fill}"
+    near, far = words(40, 60), words(41, 120)
+    texts = [[*near[:30], word, *near[30:]] for word in (one, other)] + [[*far[:100], word, *far[100:]] for word in (one, other)]
+    rows = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert rows.select(F.xxhash64(F.lit(one)) == F.xxhash64(F.lit(other))).first()[0]
+    # Only the last text shares 50 words in a row with an earlier one.
+    expected = dict(enumerate(texts)) | {3: texts[3][100:]}
+    assert {r.doc_id: r.text.split() for r in without_repeated_lines(rows).collect()} == expected
+
+
 def test_short_items_are_found_in_long_documents(spark, docs):
     item = " ".join(words(2, 300)[100:130])
     items = spark.createDataFrame([(1, item), (2, " ".join(words(9, 30))), (3, None), (4, "")], "item_id long, text string")
