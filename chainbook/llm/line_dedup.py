@@ -160,10 +160,11 @@ def repeated_spans(texts: DataFrame, words: int = PASSAGE_WORDS, lines_per_chunk
     return found.union(windows.select(found.columns)).where("source is not null")
 
 
-def _runs(spans: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, start, first, end, source)``: ``spans`` joined where they go on alike in both texts.
+def passage_places(spans: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, source, places)``: ``spans`` joined where they go on alike in both texts.
 
-    The words from ``start`` on are in no run ahead.
+    A text can repeat one ``source`` many times, so it has one row with all ``places``.  The
+    words from a place's ``start`` on are in no run ahead.
     """
     own = Window.partitionBy(*_OWN).orderBy("first", F.desc("end"))
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -177,7 +178,8 @@ def _runs(spans: DataFrame) -> DataFrame:
     )
     first, end = F.col("run") - F.col("source.shift"), F.col("end") - F.col("source.shift")
     source = F.struct("source.doc_id", "source.text_key", first.alias("first"), end.alias("end"))
-    return runs.select(*_OWN, "start", F.col("run").alias("first"), "end", source.alias("source"))
+    runs = runs.select(*_OWN, source.alias("source"), F.struct("start", F.col("run").alias("first"), "end").alias("place"))
+    return runs.groupBy(*_OWN, "source").agg(F.collect_list("place").alias("places"))
 
 
 def _with_passages(runs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -192,7 +194,7 @@ def _with_passages(runs: DataFrame, texts: DataFrame) -> DataFrame:
     # A repeated row brings its passages twice; the set drops them again.
     found = runs.join(sources, "source")
     return found.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "first", "end", "passage"))).alias("runs")
+        F.collect_set(F.struct("places", "passage")).alias("runs")
     )
 
 
@@ -201,8 +203,8 @@ def _text(pieces: Column, first: Column, end: Column) -> Column:
     return F.rtrim(F.array_join(F.slice(pieces, first + 1, end - first), ""), F.lit(_SPACE))
 
 
-def _confirmed(run: Column, words: int) -> Column:
-    """The spans of ``run`` whose words are those of its ``passage``: all of it, unless different words share a digest."""
+def _confirmed(run: Column, passage: Column, words: int) -> Column:
+    """The spans of ``run`` whose words are those of ``passage``: all of it, unless different words share a digest."""
     size = run["end"] - run["first"]
 
     def between(others: Column) -> Column:
@@ -217,10 +219,10 @@ def _confirmed(run: Column, words: int) -> Column:
         return F.filter(spans, lambda s: s["first"] < s["end"])
 
     own = F.slice("pieces", run["first"] + 1, size)
-    differ = F.zip_with(own, pieces(run["passage"]), lambda a, b: ~F.rtrim(a, F.lit(_SPACE)).eqNullSafe(F.rtrim(b, F.lit(_SPACE))))
+    differ = F.zip_with(own, pieces(passage), lambda a, b: ~F.rtrim(a, F.lit(_SPACE)).eqNullSafe(F.rtrim(b, F.lit(_SPACE))))
     others = F.array_compact(F.transform(differ, lambda x, i: F.when(x, i)))
     whole = F.array(F.struct(run["start"].alias("first"), run["end"].alias("end")))
-    equal = _text(F.col("pieces"), run["first"], run["end"]) == run["passage"]
+    equal = _text(F.col("pieces"), run["first"], run["end"]) == passage
     return F.when(equal, whole).otherwise(F.flatten(F.transform(F.array(others), between)))
 
 
@@ -278,10 +280,14 @@ def without_repeated_lines(docs: DataFrame, words: int = PASSAGE_WORDS, lines_pe
     # All joins with the texts read the same columns, so they can share one exchange.
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"), "text")
     texts = rows.drop("row")
-    runs = settled(_runs(repeated_spans(texts, words, lines_per_chunk)), "runs")
+    runs = settled(passage_places(repeated_spans(texts, words, lines_per_chunk)), "runs")
     runs = _with_passages(runs, texts)
     joined = rows.join(runs, _same_text(), "left").withColumn("pieces", F.when(F.col("runs").isNotNull(), pieces(F.col("text"))))
-    joined = joined.withColumn("removed", F.flatten(F.transform("runs", lambda run: _confirmed(run, words))))
+
+    def confirmed(run: Column) -> Column:
+        return F.flatten(F.transform(run["places"], lambda place: _confirmed(place, run["passage"], words)))
+
+    joined = joined.withColumn("removed", F.sort_array(F.flatten(F.transform("runs", confirmed))))
     # What lies between the removed spans is kept.
     starts, ends = F.concat(F.array(F.lit(0)), "removed.end"), F.concat("removed.first", F.array(F.size("pieces")))
     joined = joined.withColumn("kept", F.filter(F.arrays_zip(starts.alias("first"), ends.alias("end")), lambda s: s["first"] < s["end"]))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from chainbook.llm.chat import formatted_conversations, parsed_turns
 from chainbook.llm.decontamination import leaked_items, without_leaks
 from chainbook.llm.exact_dedup import exact_duplicates
-from chainbook.llm.line_dedup import without_repeated_lines
+from chainbook.llm.line_dedup import passage_places, repeated_spans, without_repeated_lines
 from chainbook.llm.near_dedup import near_duplicates
 from chainbook.llm.packing import WordEncoder, packed, plan
 from chainbook.llm.passages import repeated_windows, without_repeated_passages
 from chainbook.llm.personal_data import candidates, fitted_spans, personal_data
 from chainbook.llm.quality import good_documents, quality_scores
+from chainbook.llm.tables import text_key
 from chainbook.llm.warc import read_archives, written_archives
 
 SCHEMA = "doc_id long, text string, source string, lang string, n long, row string"
@@ -153,6 +154,16 @@ def test_repeated_words_equal_brute_force(spark):
     assert {r.doc_id: r.text.split() for r in without_repeated_lines(rows, words=n).collect()} == expected
 
 
+def test_a_line_that_a_text_repeats_is_looked_up_once(spark):
+    line = " ".join(words(50, 52))
+    texts = [line, *("\n".join(f"a{k}-{i}\n{line}\nb{k}-{i}" for i in range(20)) for k in range(1, 4))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = passage_places(repeated_spans(rows.select("doc_id", text_key().alias("text_key"), "text"))).collect()
+    assert sorted((r.doc_id, r.source.doc_id, len(r.places)) for r in places) == [(k, 0, 20) for k in range(1, 4)]
+    expected = {0: line.split()} | {k: [f"{side}{k}-{i}" for i in range(20) for side in "ab"] for k in range(1, 4)}
+    assert {r.doc_id: r.text.split() for r in without_repeated_lines(rows).collect()} == expected
+
+
 def test_different_words_with_equal_hashes_stay(spark):
     # Two made-up words that Spark's xxhash64 does not tell apart.
     fill = "k" * 24
